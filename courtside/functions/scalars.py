@@ -61,7 +61,7 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """
     ok = year.isNotNull() & month.isNotNull() & day.isNotNull() & (year >= 1) & (year <= 9999)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def birth_from_draft(status: ColumnOrName) -> Column:
