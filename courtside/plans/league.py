@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from courtside.functions import scalars as S
 from courtside.operators import export as EX
 from courtside.operators import selection as SE
+from courtside import model
 from courtside.plans import ratings
+from courtside.plans.rosters import NATIONAL_ROSTERS_SQL
 from courtside.plans.store import Store, output_folder
 from courtside.sources import sinks
 
@@ -111,3 +113,51 @@ def export_league_file(spark: SparkSession, root: str, out: str | None = None,
     sinks.write_text_document(EX.league_document(teams, players, year), path)
     return header.withColumn("path", F.lit(path))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored tables.
+
+LOAD_NATIONAL_TEAMS_SQL = """
+SELECT name, arg_min(iso3, sheet_row) AS iso3, arg_min(iso2, sheet_row) AS iso2,
+       arg_min(rank, sheet_row) AS rank
+FROM national_teams GROUP BY name"""
+
+LOAD_POSITIONS_SQL = ("SELECT pos, arg_min(pos_value, sheet_row) AS pos_value "
+                      "FROM position_values GROUP BY pos")
+
+FLAG_URLS_SQL = f"""
+SELECT name, '{model.FLAG_PREFIX}' || iso2 || '{model.FLAG_SUFFIX}' AS img_url
+FROM (SELECT name, arg_min(iso2, sheet_row) AS iso2 FROM national_teams GROUP BY name)"""
+
+BIRTH_LOCATIONS_SQL = """
+SELECT player_id, CASE WHEN birth_city IS NOT NULL AND nationality IS NOT NULL
+                       THEN birth_city || ', ' || nationality
+                       ELSE COALESCE(birth_city, nationality) END AS loc
+FROM players"""
+
+COLLEGES_OR_BLANK_SQL = "SELECT player_id, COALESCE(college, '') AS college FROM players"
+
+_TEAMS_SQL = NATIONAL_ROSTERS_SQL.replace(
+    "\nSELECT squad, squad_rank, player_id, ovr FROM ranked "
+    "WHERE squad_rank <= 12 AND squad_size >= 8", "") + f""",
+rosters AS (SELECT squad, squad_rank, player_id, ovr FROM ranked
+            WHERE squad_rank <= 12 AND squad_size >= 8),
+teams AS ({LOAD_NATIONAL_TEAMS_SQL}),
+active AS (SELECT * FROM teams WHERE name IN (SELECT squad FROM rosters
+                                              WHERE squad IS NOT NULL)),
+tids AS (SELECT name, CAST(row_number() OVER (ORDER BY rank ASC NULLS FIRST, name) - 1
+                           AS INTEGER) AS tid FROM active)"""
+
+ACTIVE_TEAMS_SQL = _TEAMS_SQL + "\nSELECT name, iso3, iso2, rank FROM active"
+ASSIGN_TEAM_IDS_SQL = _TEAMS_SQL + "\nSELECT name, tid FROM tids"
+TEAM_RECORDS_SQL = _TEAMS_SQL + f"""
+SELECT t.tid, 0 AS cid, 0 AS did, a.iso3 AS region, a.name, a.iso3 AS abbrev,
+       '{model.FLAG_PREFIX}' || a.iso2 || '{model.FLAG_SUFFIX}' AS img_url, 10 AS pop
+FROM tids t JOIN active a ON a.name = t.name"""
+CLAMP_RATINGS_SQL = _TEAMS_SQL + f"""
+SELECT player_id, rating,
+       CAST(CASE WHEN value IS NOT NULL THEN least(greatest(round_even(value, 0), 0), 100) END
+            AS INTEGER) AS value
+FROM (SELECT * FROM adjusted WHERE player_id IN (SELECT player_id FROM rosters))
+UNPIVOT INCLUDE NULLS (value FOR rating IN ({", ".join(f"r_{r} AS {r}" for r in model.RATINGS)}))"""

@@ -232,3 +232,42 @@ def repair_players(spark: SparkSession, root: str, out: str | None = None) -> Da
     dest = output_folder(spark, root, out)
     return sinks.replace_table(CL.repair_players(Store(spark, root).players), dest,
                                "players_repaired")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored tables.
+
+_PLAYER_COLS_SQL = ", ".join(model.PLAYER_COLS)
+
+DROP_MISMATCHED_PLAYERS_SQL = f"""
+SELECT {_PLAYER_COLS_SQL} FROM players
+WHERE NOT (national_team IS NOT NULL AND nationality IS NOT NULL AND nationality2 IS NOT NULL
+           AND national_team <> nationality AND national_team <> nationality2)"""
+
+_MERGE_SQL = """
+merged AS (
+  SELECT * REPLACE (
+    CASE WHEN (nationality = '{t}' AND nationality2 = '{p}')
+           OR (nationality = '{p}' AND nationality2 = '{t}') THEN '{t}' ELSE nationality END
+      AS nationality,
+    CASE WHEN (nationality = '{t}' AND nationality2 = '{p}')
+           OR (nationality = '{p}' AND nationality2 = '{t}') THEN NULL ELSE nationality2 END
+      AS nationality2)
+  FROM src),
+retagged AS (
+  SELECT * REPLACE (
+    CASE WHEN nationality = '{t}' AND nationality2 IS NULL AND national_team IS NOT NULL
+         THEN '{t}' ELSE national_team END AS national_team)
+  FROM merged)""".format(t=model.TERRITORY, p=model.PARENT_NATION)
+
+MERGE_TERRITORY_SQL = (f"WITH src AS (SELECT * FROM players),{_MERGE_SQL}\n"
+                       f"SELECT {_PLAYER_COLS_SQL} FROM retagged")
+
+_RECODE_SQL = ("CASE " + " ".join(f"WHEN pos = '{a}' THEN '{b}'"
+                                  for a, b in model.POSITION_RECODES.items())
+               + " ELSE pos END")
+
+RECODE_POSITIONS_SQL = (f"SELECT * REPLACE ({_RECODE_SQL} AS pos) FROM players")
+
+REPAIR_PLAYERS_SQL = (f"WITH src AS ({DROP_MISMATCHED_PLAYERS_SQL}),{_MERGE_SQL}\n"
+                      f"SELECT * REPLACE ({_RECODE_SQL} AS pos) FROM retagged")

@@ -140,3 +140,144 @@ def impute_weights(spark: SparkSession, root: str) -> DataFrame:
 def load_rating_weights(spark: SparkSession, root: str) -> DataFrame:
     """The validated weight sheet as 630 ``(feature, rating, weight)`` rows."""
     return tables.rating_weights_long(spark, Store(spark, root).table("rating_weights"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored tables registered as views
+# under their names.  Tests compare the jobs above with these statements.
+
+_FEATURE_LINES_SQL = """
+p AS (SELECT DISTINCT * FROM per36_lines),
+m AS (SELECT DISTINCT * FROM misc_lines),
+a AS (SELECT DISTINCT * FROM advanced_lines),
+pos AS (SELECT pos, arg_min(pos_value, sheet_row) AS pos_value FROM position_values GROUP BY pos),
+features AS (
+  SELECT p.stat_id, p.competition, p.season, p.player_id,
+         CAST(p.games * p.minutes AS DOUBLE) AS total_minutes,
+         p.minutes, p.fgm - p.fg3m AS fg2m, p.fga - p.fg3a AS fg2a,
+         COALESCE((p.fgm - p.fg3m) / NULLIF(p.fga - p.fg3a, 0), 0.0) AS fg2_pct,
+         p.fg3m, p.fg3a, p.fg3_pct, p.ftm, p.fta, p.ft_pct, p.tov, p.pf, p.orb, p.drb,
+         p.ast, p.stl, p.blk,
+         m.ast_to, m.stl_to, m.ft_fga, m.win_pct,
+         a.ts_pct, a.efg_pct, a.total_s_pct, a.orb_pct, a.drb_pct, a.trb_pct, a.ast_pct,
+         a.tov_pct, a.stl_pct, a.blk_pct, a.usg_pct, a.ppr, a.pps, a.ortg, a.drtg, a.per,
+         pos.pos_value, pl.height,
+         COALESCE(pl.weight, CAST(2.7 AS DOUBLE) * pl.height) AS weight,
+         CAST(p.season - 1 - year(pl.birth_date) AS DOUBLE) AS age
+  FROM p
+  JOIN m ON m.stat_id = p.stat_id AND m.competition = p.competition AND m.season = p.season
+  JOIN a ON a.stat_id = p.stat_id AND a.competition = p.competition AND a.season = p.season
+  JOIN players pl ON pl.player_id = p.player_id
+  JOIN pos ON pos.pos = pl.pos
+)"""
+
+CONSOLIDATED_FEATURES_SQL = "WITH" + _FEATURE_LINES_SQL + "\nSELECT * FROM features"
+
+MIN_EXPOSURE_LINES_SQL = ("WITH" + _FEATURE_LINES_SQL + "\nSELECT stat_id, competition, season, "
+                          "player_id, total_minutes FROM features WHERE total_minutes >= 36")
+
+_WEIGHT_INPUTS = [model.CONSTANT, *model.FEATURES]
+
+
+def _linear_model_sql(source: str) -> str:
+    weights = ", ".join(f"rating_weights w{i}" for i in range(len(_WEIGHT_INPUTS)))
+    pick = " AND ".join(f"w{i}.attr = '{a}'" for i, a in enumerate(_WEIGHT_INPUTS))
+    cols = []
+    for r in model.RATINGS:
+        terms = [f"w0.{r}"] + [f"f.{feat} * w{i + 1}.{r}" for i, feat in enumerate(model.FEATURES)]
+        cols.append(" + ".join(terms) + f" AS r_{r}")
+    return (f"SELECT f.stat_id, f.competition, f.season, f.player_id, {', '.join(cols)} "
+            f"FROM {source} f, {weights} WHERE {pick}")
+
+
+_RAW_SQL = ("WITH" + _FEATURE_LINES_SQL + ",\nraw AS (" +
+            _linear_model_sql("(SELECT * FROM features WHERE total_minutes >= 36)") + ")")
+
+SCORE_LINEAR_SQL = "WITH" + _FEATURE_LINES_SQL + "\n" + _linear_model_sql("features")
+RAW_RATINGS_SQL = _RAW_SQL + "\nSELECT * FROM raw"
+
+
+def weighted_sql(weights: dict[str, int], divisor: int) -> str:
+    return "(" + " + ".join(f"{w} * r_{r}" for r, w in weights.items()) + f") / {divisor}.0"
+
+
+CALIBRATION_CHAIN_SQL = _RAW_SQL + f""",
+ovr AS (SELECT stat_id, competition, season, player_id,
+               {weighted_sql(model.CALIBRATION_WEIGHTS, model.CALIBRATION_DIVISOR)} AS ovr
+        FROM raw),
+anchors AS (SELECT competition, min(season) AS anchor_season FROM per36_lines
+            WHERE competition IN ('NBA', 'DLeague') GROUP BY competition),
+pairs AS (
+  SELECT a.competition AS anchor_competition, x.stat_id, x.competition, x.season, x.player_id,
+         x.ovr AS x_ovr, y.stat_id AS anchor_stat_id, a.anchor_season, y.ovr AS y_ovr
+  FROM ovr x JOIN ovr y ON x.player_id = y.player_id
+  JOIN anchors a ON y.competition = a.competition AND y.season = a.anchor_season),
+fit_parts AS (
+  SELECT anchor_competition, competition, season, anchor_season,
+         CASE WHEN max(x_ovr) <> min(x_ovr)
+              THEN (avg(y_ovr) - min(y_ovr)) / (avg(x_ovr) - min(x_ovr)) END AS s,
+         min(x_ovr) AS lx, min(y_ovr) AS ly
+  FROM pairs GROUP BY anchor_competition, competition, season, anchor_season
+  HAVING count(*) > 3),
+fits AS (
+  SELECT anchor_competition, competition, season, anchor_season,
+         CASE WHEN competition = anchor_competition AND season = anchor_season AND s IS NOT NULL
+              THEN 1.0 ELSE s END AS slope,
+         CASE WHEN competition = anchor_competition AND season = anchor_season AND s IS NOT NULL
+              THEN 0.0 ELSE ly - s * lx END AS intercept
+  FROM fit_parts),
+direct AS (SELECT * FROM fits WHERE anchor_competition = 'NBA'),
+second AS (SELECT * FROM fits WHERE anchor_competition = 'DLeague'),
+bridged AS (
+  SELECT d.competition, d.season, n.anchor_competition, n.anchor_season,
+         n.slope * d.slope AS slope, n.slope * d.intercept + n.intercept AS intercept
+  FROM second d JOIN direct n ON n.competition = d.anchor_competition
+                             AND n.season = d.anchor_season
+  WHERE NOT EXISTS (SELECT 1 FROM direct x WHERE x.competition = d.competition
+                                            AND x.season = d.season)),
+calibration AS (
+  SELECT competition, season, anchor_competition, anchor_season, slope, intercept,
+         false AS bridged FROM direct
+  UNION ALL
+  SELECT competition, season, anchor_competition, anchor_season, slope, intercept,
+         true AS bridged FROM bridged),
+calibrated AS (
+  SELECT r.stat_id, r.competition, r.season, r.player_id, r.r_hgt,
+         {", ".join(f"r.r_{x} * c.slope + c.intercept AS r_{x}" for x in model.SKILL_RATINGS)}
+  FROM raw r JOIN calibration c ON c.competition = r.competition AND c.season = r.season),
+adjusted AS (
+  SELECT player_id, {", ".join(f"avg(r_{x}) AS r_{x}" for x in model.RATINGS)}
+  FROM calibrated GROUP BY player_id)"""
+
+OVERALL_SCORES_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM ovr"
+ANCHOR_SEASONS_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM anchors"
+OVERLAP_PAIRS_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM pairs"
+FIT_CALIBRATION_DIRECT_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM fits"
+CALIBRATION_FITS_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM calibration"
+BRIDGE_CALIBRATION_SQL = (CALIBRATION_CHAIN_SQL +
+                          "\nSELECT competition, season, slope, intercept FROM bridged")
+APPLY_CALIBRATION_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM calibrated"
+ADJUSTED_RATINGS_SQL = CALIBRATION_CHAIN_SQL + "\nSELECT * FROM adjusted"
+SELECTION_SCORES_SQL = (CALIBRATION_CHAIN_SQL + "\nSELECT player_id, round(" +
+                        weighted_sql(model.SELECTION_WEIGHTS, model.SELECTION_DIVISOR) +
+                        ", 9) AS ovr FROM adjusted")
+
+TWO_POINT_RATES_SQL = """
+SELECT stat_id, competition, season, player_id, fgm - fg3m AS fg2m, fga - fg3a AS fg2a,
+       COALESCE((fgm - fg3m) / NULLIF(fga - fg3a, 0), 0.0) AS fg2_pct
+FROM (SELECT DISTINCT * FROM per36_lines)"""
+
+SEASON_AGES_SQL = """
+SELECT p.stat_id, p.competition, p.season, p.player_id,
+       CAST(p.season - 1 - year(pl.birth_date) AS INTEGER) AS age
+FROM (SELECT DISTINCT * FROM per36_lines) p JOIN players pl ON pl.player_id = p.player_id"""
+
+IMPUTE_WEIGHTS_SQL = """
+SELECT player_id, COALESCE(weight, CAST(2.7 AS DOUBLE) * height) AS weight,
+       CAST(round_even(COALESCE(weight, CAST(2.7 AS DOUBLE) * height), 0) AS BIGINT)
+         AS export_weight
+FROM players"""
+
+LOAD_RATING_WEIGHTS_SQL = (
+    "SELECT attr AS feature, rating, weight FROM rating_weights UNPIVOT "
+    "(weight FOR rating IN (" + ", ".join(model.RATINGS) + "))")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside import model
 from courtside.operators import selection as SE
 from courtside.plans import ratings
+from courtside.plans.ratings import CALIBRATION_CHAIN_SQL, weighted_sql
 from courtside.plans.store import Store
 
 
@@ -47,3 +48,39 @@ def squad_candidate_counts(spark: SparkSession, root: str) -> DataFrame:
 def national_rosters(spark: SparkSession, root: str) -> DataFrame:
     """Up to 12 players for every squad with at least 8 eligible rated candidates."""
     return SE.select_rosters(_candidates(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect); builds on the calibration statement.
+
+_RANKED_SQL = CALIBRATION_CHAIN_SQL + f""",
+eligible AS (
+  SELECT player_id, COALESCE(national_team, nationality) AS squad,
+         national_team IS NOT NULL AS tagged
+  FROM players WHERE national_team IS NOT NULL OR nationality2 IS NULL),
+scored AS (
+  SELECT player_id,
+         round({weighted_sql(model.SELECTION_WEIGHTS, model.SELECTION_DIVISOR)}, 9) AS ovr
+  FROM adjusted),
+candidates AS (SELECT e.squad, e.player_id, e.tagged, s.ovr
+               FROM eligible e JOIN scored s ON s.player_id = e.player_id),
+ranked AS (
+  SELECT squad, player_id, ovr, tagged,
+         CAST(row_number() OVER (PARTITION BY squad ORDER BY tagged DESC,
+                                 ovr DESC NULLS LAST, player_id ASC) AS INTEGER) AS squad_rank,
+         count(*) OVER (PARTITION BY squad) AS squad_size
+  FROM candidates)"""
+
+ELIGIBLE_CANDIDATES_SQL = _RANKED_SQL + "\nSELECT player_id, squad, tagged FROM eligible"
+RANK_SQUAD_CANDIDATES_SQL = (_RANKED_SQL + "\nSELECT squad, player_id, ovr, squad_rank, "
+                             "squad_size FROM ranked")
+TOP_K_PER_SQUAD_SQL = (_RANKED_SQL + "\nSELECT squad, player_id, ovr, squad_rank FROM ranked "
+                       "WHERE squad_rank <= 12")
+MIN_SQUAD_SIZE_SQL = (_RANKED_SQL + "\nSELECT squad, count(*) AS candidates FROM ranked "
+                      "GROUP BY squad HAVING count(*) >= 8")
+SQUAD_CANDIDATE_COUNTS_SQL = _RANKED_SQL + """
+SELECT squad, count(*) AS candidates, count_if(tagged) AS tagged,
+       CASE WHEN count(*) >= 8 THEN least(count(*), 12) ELSE 0 END AS selected
+FROM ranked GROUP BY squad"""
+NATIONAL_ROSTERS_SQL = (_RANKED_SQL + "\nSELECT squad, squad_rank, player_id, ovr FROM ranked "
+                        "WHERE squad_rank <= 12 AND squad_size >= 8")
