@@ -10,20 +10,34 @@ from pyspark.sql import functions as F
 from courtside import model
 
 
+def _double_literal(x: float) -> str:
+    if x != x or x in (float("inf"), float("-inf")):
+        raise ValueError(f"weight {x!r} is not a finite number")
+    return f"{x!r}D"
+
+
+def linear_rating_sql(weights: dict[str, dict[str, float]], rating: str) -> str:
+    """SQL expression of one rating: constant plus the weighted features.
+
+    Every feature takes part, zero weights included, so a NULL feature makes
+    the rating NULL.  Weights are typed double literals.
+    """
+    terms = [_double_literal(weights[model.CONSTANT][rating])]
+    terms += [f"CAST(`{f}` AS DOUBLE) * {_double_literal(weights[f][rating])}"
+              for f in model.FEATURES]
+    return " + ".join(terms)
+
+
 def score_linear(features: DataFrame, weights: dict[str, dict[str, float]]) -> DataFrame:
     """15 ratings per line: the constant plus the weighted sum of the 41 features.
 
     ``weights`` is the validated ``{feature: {rating: weight}}`` from
-    ``load_coefficients``.  Every feature takes part, zero weights included,
-    so one NULL feature makes all 15 ratings NULL.  The whole model is a
-    single projection of literal products: no join, no shuffle.
+    ``load_coefficients``.  The model is a single projection of literal
+    products (no join, no shuffle).  Each rating is handed to Catalyst as
+    one SQL expression, which keeps plan construction cheap and compiles to
+    one generated projection.
     """
-    outputs = []
-    for rating in model.RATINGS:
-        terms: list[Column] = [F.col(f).cast("double") * F.lit(weights[f][rating])
-                               for f in model.FEATURES]
-        total = reduce(lambda a, b: a + b, terms, F.lit(weights[model.CONSTANT][rating]))
-        outputs.append(total.alias("r_" + rating))
+    outputs = [F.expr(linear_rating_sql(weights, r)).alias("r_" + r) for r in model.RATINGS]
     return features.select(*model.STAT_KEY, "player_id", *outputs)
 
 

@@ -13,6 +13,7 @@ from courtside.plans import ratings
 from courtside.plans.rosters import NATIONAL_ROSTERS_SQL
 from courtside.plans.store import Store, output_folder
 from courtside.sources import sinks
+from courtside.session import materialize
 
 DEFAULT_YEAR = 2021
 
@@ -52,9 +53,9 @@ class _Selection:
     def __init__(self, spark: SparkSession, root: str):
         s = Store(spark, root)
         self.store = s
-        self.adjusted = ratings.adjusted_ratings(spark, root).checkpoint(eager=True)
+        self.adjusted = ratings.adjusted_ratings(spark, root).transform(materialize)
         cands = SE.squad_candidates(self.adjusted, s.players)
-        self.rosters = SE.select_rosters(cands).checkpoint(eager=True)
+        self.rosters = SE.select_rosters(cands).transform(materialize)
         self.active = EX.active_teams(s.teams, self.rosters)
         self.tids = EX.assign_team_ids(self.active)
 
@@ -104,9 +105,9 @@ def export_league_file(spark: SparkSession, root: str, out: str | None = None,
     The document lands in ``{out}/{year-1}-{yy}.json/`` as a single text part.
     """
     sel = _Selection(spark, root)
-    teams = EX.team_records(sel.active, sel.tids).checkpoint(eager=True)
+    teams = EX.team_records(sel.active, sel.tids).transform(materialize)
     players = EX.player_records(sel.rosters, sel.store.players, sel.adjusted,
-                                sel.tids).checkpoint(eager=True)
+                                sel.tids).transform(materialize)
     header = EX.league_header(teams, players, year)
     name = header.select("file_name").first()["file_name"]
     path = f"{output_folder(spark, root, out)}/{name}"

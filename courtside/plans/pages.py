@@ -10,6 +10,7 @@ from courtside import model
 from courtside.sources import crawl as CR
 from courtside.sources import html as H
 from courtside.plans.store import Store
+from courtside.session import materialize
 
 DEFAULT_YEAR = 2021
 
@@ -17,11 +18,16 @@ DEFAULT_YEAR = 2021
 class Crawl:
     """The current pages of a crawl and their parsed table rows, built once."""
 
-    def __init__(self, spark: SparkSession, root: str, require_complete: bool = False):
+    def __init__(self, spark: SparkSession, root: str, require_complete: bool = False,
+                 reuse: bool = False):
         self.raw = Store(spark, root).crawl
         self.pages = CR.current_pages(self.raw, require_complete)
         self.urls = self.pages.select("page_id", "url")
         self.rows = H.table_rows(self.pages)
+        if reuse:
+            # Parsed once, read by several branches of the job.
+            self.urls = self.urls.transform(materialize)
+            self.rows = self.rows.transform(materialize)
 
 
 def latest_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -69,18 +75,20 @@ def replace_placeholder(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_edition(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The latest world event before ``year``."""
-    return CR.latest_edition(CR.extract_options(Store(spark, root).crawl), year)
+    return CR.latest_edition(CR.extract_options(Store(spark, root).crawl,
+                                                navigation_only=True), year)
 
 
 def source_manifest(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The run's sources in priority order."""
-    return CR.source_manifest(CR.extract_options(Store(spark, root).crawl), year)
+    return CR.source_manifest(CR.extract_options(Store(spark, root).crawl,
+                                                 navigation_only=True), year)
 
 
 def skip_loaded_cohorts(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Which statistics sources of the run already have stored per-36 lines."""
     s = Store(spark, root)
-    manifest = CR.source_manifest(CR.extract_options(s.crawl), year)
+    manifest = CR.source_manifest(CR.extract_options(s.crawl, navigation_only=True), year)
     return loaded_flags(manifest, s.per36)
 
 
@@ -127,7 +135,7 @@ def cutoff_pages(counts: DataFrame, page_size: int = model.PAGE_SIZE) -> DataFra
 
 def page_cutoff(spark: SparkSession, root: str, page_size: int = model.PAGE_SIZE) -> DataFrame:
     """Kept statistics pages of every cohort with their row counts."""
-    c = Crawl(spark, root)
+    c = Crawl(spark, root, reuse=True)
     kept = cutoff_pages(stats_page_counts(c.rows, c.urls), page_size)
     return kept.select("competition", "season", "family", "page",
                        F.col("rows").cast("bigint").alias("rows"))

@@ -12,6 +12,7 @@ from courtside.plans.pages import DEFAULT_YEAR, Crawl
 from courtside.plans.store import Store, output_folder
 from courtside.sources import crawl as CR
 from courtside.sources import sinks
+from courtside.session import materialize
 
 
 def _field(name: str) -> Column:
@@ -105,12 +106,15 @@ class RunRosters:
 
     def __init__(self, spark: SparkSession, root: str, year: int = DEFAULT_YEAR):
         self.store = Store(spark, root)
-        c = Crawl(spark, root)
-        manifest = CR.source_manifest(CR.extract_options(self.store.crawl), year)
+        c = Crawl(spark, root, reuse=True)
+        manifest = CR.source_manifest(
+            CR.extract_options(self.store.crawl, navigation_only=True), year
+        ).transform(materialize)
         ranks = manifest.select("source_rank", "kind", F.col("roster_url").alias("url"))
         self.pages = c.urls.join(ranks, "url").select("page_id", "url", "source_rank", "kind")
         self.rows = (CR.roster_rows(c.rows, c.urls)
-                     .join(self.pages.select("page_id", "source_rank", "kind"), "page_id"))
+                     .join(self.pages.select("page_id", "source_rank", "kind"), "page_id")
+                     .transform(materialize))
         self.year = year
         national = self.rows.where(F.col("kind") == "national")
         self.labels = (CL.modal_nationality(national)
@@ -146,7 +150,7 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
     A claim only counts when at least one of the table's players still holds
     the tag after loading and repairs; otherwise the next table with that
     label may claim it.  Each round is a DataFrame job over the run's rows;
-    the claims table (one row per national table) is checkpointed between
+    the claims table (one row per national table) is materialised between
     rounds so the lineage stays one round deep.
     """
     stored = run.store.players
@@ -154,7 +158,7 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
         F.col("national_team").alias("label")).distinct()
     candidates = run.labels.join(held, "label", "left_anti")
     blocked = run.labels.select("page_id", "table_no").limit(0)
-    claims = CL.claim_national_team(run.labels, stored).checkpoint(eager=True)
+    claims = CL.claim_national_team(run.labels, stored).transform(materialize)
     for _ in range(max_rounds):
         loaded = _load(stored, run.incoming(claims))
         kept_tags = (loaded.join(run.rows.select("player_id").distinct(), "player_id")
@@ -165,7 +169,7 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
                      .select("page_id", "table_no").distinct())
         failed = (claims.where("claimed").select("page_id", "table_no")
                   .join(survivors, ["page_id", "table_no"], "left_anti"))
-        blocked_next = blocked.unionByName(failed).distinct().checkpoint(eager=True)
+        blocked_next = blocked.unionByName(failed).distinct().transform(materialize)
         if blocked_next.count() == blocked.count():
             break
         blocked = blocked_next
@@ -178,7 +182,7 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
         claims = (run.labels.join(winners, ["label", "page_id", "table_no"], "left")
                   .select("page_id", "table_no", "label",
                           F.coalesce("_won", F.lit(False)).alias("claimed"))
-                  .checkpoint(eager=True))
+                  .transform(materialize))
     return claims.select("page_id", "table_no", "label", "claimed")
 
 

@@ -17,6 +17,7 @@ from courtside.operators import features as FE
 from courtside.operators import scoring as SC
 from courtside.plans.store import Store, output_folder
 from courtside.sources import sinks, tables
+from courtside.session import materialize
 
 
 def consolidated_features(spark: SparkSession, root: str) -> DataFrame:
@@ -48,13 +49,11 @@ def rated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw ratings materialised once for the calibration and selection chain.
 
     The five-way join feeds three branches (both sides of the overlap pairs
-    and the calibrated lines).  A reliable checkpoint in the shared
-    checkpoint folder computes it once and cuts the lineage, so a lost
-    executor re-reads the checkpoint instead of re-running the joins.
+    and the calibrated lines).  Storing it in the shared checkpoint folder
+    computes it once and cuts the lineage, so a lost executor re-reads the
+    stored lines instead of re-running the joins.
     """
-    from courtside.session import checkpoint_root
-    checkpoint_root(spark)
-    return raw_ratings(spark, root).checkpoint(eager=True)
+    return raw_ratings(spark, root).transform(materialize)
 
 
 def compute_raw_ratings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

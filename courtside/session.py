@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under the checkpoint folder and
+    return the stored copy.
+
+    This cuts the lineage like a reliable checkpoint, but runs the plan a
+    single time (an eager ``checkpoint`` of an unpersisted plan computes it
+    twice) and keeps the result columnar and compressed.  Lost executors
+    re-read the files instead of recomputing the plan.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

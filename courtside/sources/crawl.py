@@ -32,7 +32,8 @@ def _segment(url: Column, n: int) -> Column:
 
 def complete_html(html: Column) -> Column:
     """The page ends in ``</html>`` after trailing white space (case-insensitive)."""
-    return F.coalesce(F.rlike(html, F.lit(r"(?is).*</html>\s*$")), F.lit(False))
+    tail = F.lower(F.right(F.rtrim(html, F.lit(" \t\n\r\f")), F.lit(7)))
+    return F.coalesce(tail == "</html>", F.lit(False))
 
 
 def latest_fetches(crawl: DataFrame, require_complete: bool = True) -> DataFrame:
@@ -86,9 +87,18 @@ def stats_page_key(url: Column) -> tuple[Column, Column, Column]:
     return F.nullif(base, F.lit("")), F.nullif(family, F.lit("")), page
 
 
-def extract_options(crawl: DataFrame, labels: tuple[str, ...] = H.NAV_LABELS) -> DataFrame:
-    """Drop-down options after each wanted label on the current pages."""
-    pages = current_pages(crawl)
+def extract_options(crawl: DataFrame, labels: tuple[str, ...] = H.NAV_LABELS,
+                    navigation_only: bool = False) -> DataFrame:
+    """Drop-down options after each wanted label on the current pages.
+
+    With ``navigation_only`` statistics pages, which never carry the run's
+    navigation, are not parsed.
+    """
+    # A page without a label element has no options; the test runs in the
+    # JVM so such pages never cross into Python.
+    pages = current_pages(crawl).where(F.col("html").rlike("(?i)<label"))
+    if navigation_only:
+        pages = pages.where(~stats_page(F.col("url")))
     opts = H.options(pages, labels)
     return (opts.join(pages.select("page_id", "url"), "page_id")
                 .select("page_id", "url", "label", "option_no", "text", "value"))

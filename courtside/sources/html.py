@@ -288,6 +288,21 @@ def _batches(rows: list[dict], schema: pa.Schema, size: int = 2048) -> Iterator[
         yield pa.RecordBatch.from_pylist(rows[i:i + size], schema=schema)
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the task slots before the CPU-bound parse.
+
+    A crawl stored in many files is already read by many tasks and is left
+    as it is.  When the scan yields fewer partitions than there are task
+    slots (a single large file, or a small filtered set), the pages are
+    hash-distributed by ``page_id`` so that every slot parses a share.
+    """
+    spark = pages.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= slots:
+        return pages
+    return pages.repartition(slots, "page_id")
+
+
 def table_rows(pages: DataFrame, skip_class: str | None = SKIP_CLASS) -> DataFrame:
     """One record per body row of every table on ``pages`` (``page_id``, ``html``).
 
@@ -308,7 +323,7 @@ def table_rows(pages: DataFrame, skip_class: str | None = SKIP_CLASS) -> DataFra
                     out = []
             yield from _batches(out, schema)
 
-    return pages.select("page_id", "html").mapInArrow(run, TABLE_ROWS)
+    return spread(pages.select("page_id", "html")).mapInArrow(run, TABLE_ROWS)
 
 
 def options(pages: DataFrame, labels: tuple[str, ...] = NAV_LABELS) -> DataFrame:
@@ -324,4 +339,4 @@ def options(pages: DataFrame, labels: tuple[str, ...] = NAV_LABELS) -> DataFrame
                 out.extend(parse_page(pid, doc, labels, None)[1])
             yield from _batches(out, schema)
 
-    return pages.select("page_id", "html").mapInArrow(run, OPTIONS)
+    return spread(pages.select("page_id", "html")).mapInArrow(run, OPTIONS)

@@ -32,6 +32,7 @@ from courtside.session import run_folder
 from courtside.sources import crawl as CR
 from courtside.sources import html as H
 from courtside.sources import sinks
+from courtside.session import materialize
 
 META_SCHEMA = "page_id long, url string, fetched_at timestamp, usable boolean, batch_id long"
 
@@ -44,7 +45,7 @@ class StatPageStream:
         self.spark, self.out, self.year = spark, out.rstrip("/"), year
         # The store is read as it was when the stream started.
         stored = Store(spark, store_root).per36.select(*model.COHORT).distinct()
-        self.stored = stored.checkpoint(eager=True)
+        self.stored = stored.transform(materialize)
 
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -59,7 +60,7 @@ class StatPageStream:
         ok = ((F.col("http_status") == 200) & F.col("html").isNotNull()
               & CR.complete_html(F.col("html")))
         pages = batch.select("page_id", "url", "fetched_at", "html", ok.alias("usable"))
-        pages = pages.checkpoint(eager=True)
+        pages = pages.transform(materialize)
         bid = F.lit(batch_id).cast("long").alias("batch_id")
         meta = pages.select("page_id", "url", "fetched_at", "usable", bid)
         sinks.append_partitions(meta, self._path("staged_meta"), ["batch_id"])
@@ -98,7 +99,7 @@ class StatPageStream:
         ready = verdicts.where(F.col("reason").isNull()).select(*model.COHORT, "last_page")
         lines = PG.cohort_stat_rows(rows, src_urls).join(ready, model.COHORT)
         lines = lines.where(F.col("page") <= F.col("last_page")).drop("last_page")
-        conformed = PG.conform_stats(PG.first_line_per_key(lines)).checkpoint(eager=True)
+        conformed = PG.conform_stats(PG.first_line_per_key(lines)).transform(materialize)
         bid = F.lit(batch_id).cast("long").alias("batch_id")
         for family in ("Misc_Stats", "Advanced_Stats", "Per_36"):
             df = PG.conform_family(conformed, family).withColumn("batch_id", bid)
