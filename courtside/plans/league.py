@@ -120,16 +120,20 @@ def export_league_file(spark: SparkSession, root: str, out: str | None = None,
 # Reference SQL (DuckDB dialect) over the stored tables.
 
 LOAD_NATIONAL_TEAMS_SQL = """
-SELECT name, arg_min(iso3, sheet_row) AS iso3, arg_min(iso2, sheet_row) AS iso2,
-       arg_min(rank, sheet_row) AS rank
-FROM national_teams GROUP BY name"""
+SELECT name, iso3, iso2, rank
+FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY sheet_row) AS rn
+      FROM national_teams)
+WHERE rn = 1"""
 
-LOAD_POSITIONS_SQL = ("SELECT pos, arg_min(pos_value, sheet_row) AS pos_value "
-                      "FROM position_values GROUP BY pos")
+LOAD_POSITIONS_SQL = """
+SELECT pos, pos_value
+FROM (SELECT *, row_number() OVER (PARTITION BY pos ORDER BY sheet_row) AS rn
+      FROM position_values)
+WHERE rn = 1"""
 
 FLAG_URLS_SQL = f"""
 SELECT name, '{model.FLAG_PREFIX}' || iso2 || '{model.FLAG_SUFFIX}' AS img_url
-FROM (SELECT name, arg_min(iso2, sheet_row) AS iso2 FROM national_teams GROUP BY name)"""
+FROM ({LOAD_NATIONAL_TEAMS_SQL})"""
 
 BIRTH_LOCATIONS_SQL = """
 SELECT player_id, CASE WHEN birth_city IS NOT NULL AND nationality IS NOT NULL

@@ -149,7 +149,10 @@ _FEATURE_LINES_SQL = """
 p AS (SELECT DISTINCT * FROM per36_lines),
 m AS (SELECT DISTINCT * FROM misc_lines),
 a AS (SELECT DISTINCT * FROM advanced_lines),
-pos AS (SELECT pos, arg_min(pos_value, sheet_row) AS pos_value FROM position_values GROUP BY pos),
+pos AS (SELECT pos, pos_value
+        FROM (SELECT *, row_number() OVER (PARTITION BY pos ORDER BY sheet_row) AS rn
+              FROM position_values)
+        WHERE rn = 1),
 features AS (
   SELECT p.stat_id, p.competition, p.season, p.player_id,
          CAST(p.games * p.minutes AS DOUBLE) AS total_minutes,
