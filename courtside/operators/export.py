@@ -62,9 +62,9 @@ def player_records(rosters: DataFrame, players: DataFrame, adjusted: DataFrame,
 
     Fails the job with a clear message when a selected player's squad has no
     team id, a rating is NULL or the birth date is NULL.  The team id table
-    is one row per team and is broadcast.
+    has one row per active team; the planner broadcasts it by its size.
     """
-    t = F.broadcast(tids.select(F.col("name").alias("_team"), "tid"))
+    t = tids.select(F.col("name").alias("_team"), "tid")
     base = (rosters.select("player_id", "squad", "squad_rank")
                    .join(players.select("player_id", "name", "pos", "height", "weight",
                                         "birth_date", "birth_city", "nationality", "college"),

@@ -37,8 +37,10 @@ def consolidate_stats(per36: DataFrame, misc: DataFrame, advanced: DataFrame,
 
     The three families are de-duplicated and joined on the same key, so they
     are hash-partitioned once on it and the joins run without further
-    exchanges.  The player join shuffles on ``player_id``.  The position
-    dimension is the fixed nine-code sheet and is broadcast.
+    exchanges.  The player join shuffles on ``player_id``.  No side is forced
+    into a broadcast: the planner broadcasts a side (the position sheet, say)
+    only when its measured size is under the session's broadcast threshold,
+    and adaptive execution re-checks that with runtime sizes.
     """
     p = distinct_stat_lines(per36).select(
         *model.STAT_KEY, "player_id", "games", "minutes", "fgm", "fga", *_PER36_COPIED[1:])
@@ -46,7 +48,7 @@ def consolidate_stats(per36: DataFrame, misc: DataFrame, advanced: DataFrame,
     a = distinct_stat_lines(advanced).select(*model.STAT_KEY, *_ADV_COPIED)
     pl = players.select("player_id", F.col("pos").alias("_pos"), "height",
                         F.col("weight").alias("_weight"), "birth_date")
-    pos = F.broadcast(positions.select(F.col("pos").alias("_pos"), "pos_value"))
+    pos = positions.select(F.col("pos").alias("_pos"), "pos_value")
     return (p.join(m, model.STAT_KEY).join(a, model.STAT_KEY)
              .join(pl, "player_id").join(pos, "_pos"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import scalars as S
+from courtside.operators import checks as CK
 from courtside.operators import export as EX
 from courtside.operators import selection as SE
 from courtside import model
@@ -98,22 +99,49 @@ def league_document(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
     return EX.league_header(teams, players, year)
 
 
+def rejected_players(sel: "_Selection") -> DataFrame:
+    """Selected players that cannot be exported, with the first reason that applies."""
+    unknown = CK.check_unknown_teams(sel.rosters, sel.store.teams).select(
+        "player_id", F.lit(True).alias("_unknown"))
+    wide = EX.clamp_ratings_wide(sel.adjusted)
+    null_rating = F.greatest(*[F.col(r).isNull().cast("int") for r in model.RATINGS]) == 1
+    rows = (sel.rosters.select("player_id", "squad")
+            .join(unknown, "player_id", "left")
+            .join(wide, "player_id", "left")
+            .join(sel.store.players.select("player_id", "birth_date"), "player_id", "left"))
+    reason = (F.when(F.col("_unknown"), F.lit("squad is not a known team"))
+               .when(null_rating, F.lit("a rating is NULL"))
+               .when(F.col("birth_date").isNull(), F.lit("no birth date")))
+    return (rows.select("player_id", "squad", reason.alias("reason"))
+                .where(F.col("reason").isNotNull()))
+
+
 def export_league_file(spark: SparkSession, root: str, out: str | None = None,
                        year: int = DEFAULT_YEAR) -> DataFrame:
-    """Write the league JSON document and return its header row with the file path.
+    """Write the league JSON document and return its header row with the paths.
 
     The document lands in ``{out}/{year-1}-{yy}.json/`` as a single text part.
+    Selected players the file cannot hold — squad not a team in the dimension
+    (no team id), a NULL rating, or no birth date — are written to
+    ``{out}/rejected_players`` with their squad and the reason instead of
+    being dropped silently, and the header counts them.  The strict
+    ``player_records`` job stops on them instead.
     """
     sel = _Selection(spark, root)
+    dest = output_folder(spark, root, out)
+    rejected = rejected_players(sel).transform(materialize)
+    sinks.replace_table(rejected, dest, "rejected_players")
+    placed = sel.rosters.join(rejected.select("player_id"), "player_id", "left_anti")
     teams = EX.team_records(sel.active, sel.tids).transform(materialize)
-    players = EX.player_records(sel.rosters, sel.store.players, sel.adjusted,
+    players = EX.player_records(placed, sel.store.players, sel.adjusted,
                                 sel.tids).transform(materialize)
     header = EX.league_header(teams, players, year)
     name = header.select("file_name").first()["file_name"]
-    path = f"{output_folder(spark, root, out)}/{name}"
+    path = f"{dest}/{name}"
     sinks.write_text_document(EX.league_document(teams, players, year), path)
-    return header.withColumn("path", F.lit(path))
-
+    n_rejected = rejected.count()
+    return header.withColumns({"rejected_players": F.lit(n_rejected).cast("bigint"),
+                               "path": F.lit(path)})
 
 
 # ---------------------------------------------------------------------------
