@@ -4,11 +4,13 @@ Pages are read with Structured Streaming from a landing folder.  Each
 micro-batch is handled with ``foreachBatch``:
 
 1. the batch's usable pages are parsed once (table rows of statistics pages,
-   drop-down options of the others) and staged, partitioned by batch id;
-2. the run's sources are derived from the staged navigation options, and
-   every source cohort that is not stored yet and not emitted yet is judged
-   on the staged pages (latest usable fetch per URL, pages 1..L present with a
-   table in every family);
+   drop-down options of the others) and staged, partitioned by cohort and
+   batch id;
+2. the run's sources are derived from the staged navigation options, and the
+   source cohorts that are not stored yet, not emitted yet, and touched by
+   this batch (all of them when new navigation arrived) are judged on their
+   staged pages (latest usable fetch per URL, pages 1..L present with a table
+   in every family);
 3. the lines of newly complete cohorts are appended to the family tables,
    partitioned by batch id.
 
@@ -55,29 +57,61 @@ class StatPageStream:
             return self.spark.read.schema(schema).parquet(self._path(name))
         return self.spark.createDataFrame([], schema)
 
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        """Parse the batch's pages once and stage the results under its batch id."""
+    def stage(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple], bool]:
+        """Parse the batch's pages once and stage the results.
+
+        Page metadata and parsed rows are partitioned by cohort (taken from
+        the statistics URL) and batch id, so later batches read only the
+        cohorts they need.  Returns the cohorts this batch touched and
+        whether it brought navigation options.
+        """
         ok = ((F.col("http_status") == 200) & F.col("html").isNotNull()
               & CR.complete_html(F.col("html")))
-        pages = batch.select("page_id", "url", "fetched_at", "html", ok.alias("usable"))
+        base, _, _ = CR.stats_page_key(F.col("url"))
+        comp, season = CR.cohort_of_stats_url(base)
+        pages = batch.select("page_id", "url", "fetched_at", "html", ok.alias("usable"),
+                             comp.alias("competition"), season.alias("season"))
         pages = pages.transform(materialize)
         bid = F.lit(batch_id).cast("long").alias("batch_id")
-        meta = pages.select("page_id", "url", "fetched_at", "usable", bid)
-        sinks.append_partitions(meta, self._path("staged_meta"), ["batch_id"])
+        parts = ["competition", "season", "batch_id"]
+        meta = pages.select("page_id", "url", "fetched_at", "usable", "competition", "season", bid)
+        sinks.append_partitions(meta, self._path("staged_meta"), parts)
         good = pages.where("usable")
         stats = good.where(CR.stats_page(F.col("url")))
-        rows = H.table_rows(stats).withColumn("batch_id", bid)
-        sinks.append_partitions(rows, self._path("staged_rows"), ["batch_id"])
+        rows = (H.table_rows(stats)
+                .join(stats.select("page_id", "competition", "season"), "page_id")
+                .withColumn("batch_id", bid))
+        sinks.append_partitions(rows, self._path("staged_rows"), parts)
         opts = H.options(good.where(~CR.stats_page(F.col("url")))).withColumn("batch_id", bid)
+        opts = opts.transform(materialize)
         sinks.append_partitions(opts, self._path("staged_options"), ["batch_id"])
-
-    def emit(self, batch_id: int) -> None:
-        """Append the lines of cohorts that became complete with this batch."""
-        meta = self._read("staged_meta", META_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = [(r.competition, r.season) for r in
+                   stats.select("competition", "season").distinct().collect()]
+        return touched, opts.limit(1).count() > 0
+
+    def emit(self, batch_id: int, touched: list[tuple] | None) -> None:
+        """Append the lines of cohorts that became complete with this batch.
+
+        ``touched`` limits the work to the cohorts whose pages arrived in this
+        batch; ``None`` (new navigation arrived) judges every source.
+        """
+        cohort_filter = F.lit(True)
+        if touched is not None:
+            if not touched:
+                return
+            cohort_filter = F.lit(False)
+            for comp, season in touched:
+                cohort_filter = cohort_filter | ((F.col("competition") == comp)
+                                                 & (F.col("season") == season))
+        meta_schema = ("page_id long, url string, fetched_at timestamp, usable boolean, "
+                       "competition string, season int, batch_id long")
+        meta = self._read("staged_meta", meta_schema).where(F.col("batch_id") <= batch_id)
+        nav_meta = meta.where(F.col("competition").isNull())
+        stats_meta = meta.where(cohort_filter)
         current = CR.latest_fetches(
-            meta.where("usable").select("url", "fetched_at", "page_id",
-                                        F.lit(200).alias("http_status"),
-                                        F.lit("</html>").alias("html")))
+            nav_meta.unionByName(stats_meta).where("usable")
+            .select("url", "fetched_at", "page_id", F.lit(200).alias("http_status"),
+                    F.lit("</html>").alias("html")))
         urls = current.select("page_id", "url")
         opts = (self._read("staged_options", _schema_text(H.OPTIONS) + ", batch_id long")
                 .where(F.col("batch_id") <= batch_id)
@@ -87,9 +121,12 @@ class StatPageStream:
         emitted = self._emitted_before(batch_id)
         sources = (IG.run_sources(manifest)
                    .join(self.stored, model.COHORT, "left_anti")
-                   .join(emitted, model.COHORT, "left_anti"))
-        rows = (self._read("staged_rows", _schema_text(H.TABLE_ROWS) + ", batch_id long")
-                .where(F.col("batch_id") <= batch_id).drop("batch_id")
+                   .join(emitted, model.COHORT, "left_anti")
+                   .where(cohort_filter))
+        rows_schema = _schema_text(H.TABLE_ROWS) + ", competition string, season int, batch_id long"
+        rows = (self._read("staged_rows", rows_schema)
+                .where((F.col("batch_id") <= batch_id) & cohort_filter)
+                .drop("batch_id", "competition", "season")
                 .join(urls.select("page_id"), "page_id", "left_semi"))
         base, _, _ = CR.stats_page_key(F.col("url"))
         src_urls = urls.withColumn("base", base).join(sources.select("base"), "base",
@@ -110,8 +147,8 @@ class StatPageStream:
         return (per36.where(F.col("batch_id") < batch_id).select(*model.COHORT).distinct())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.stage(batch, batch_id)
-        self.emit(batch_id)
+        touched, navigation = self.stage(batch, batch_id)
+        self.emit(batch_id, None if navigation else touched)
 
     def lines(self) -> DataFrame:
         """All emitted lines as ``family, stat_id, competition, season, player_id``."""
