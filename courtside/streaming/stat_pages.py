@@ -53,9 +53,7 @@ class StatPageStream:
         return f"{self.out}/{name}"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        if IG._exists(self.spark, self._path(name)):
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        return self.spark.createDataFrame([], schema)
+        return IG.read_if_present(self.spark, self._path(name), schema)
 
     def stage(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple], bool]:
         """Parse the batch's pages once and stage the results.
