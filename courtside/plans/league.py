@@ -99,6 +99,15 @@ def league_document(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
     return EX.league_header(teams, players, year)
 
 
+def unexportable_players(spark: SparkSession, root: str) -> DataFrame:
+    """Selected players the league file cannot hold, with the reason.
+
+    The audit a data team runs before exporting: squads that are not teams,
+    NULL ratings and missing birth dates among the selected players.
+    """
+    return rejected_players(_Selection(spark, root))
+
+
 def rejected_players(sel: "_Selection") -> DataFrame:
     """Selected players that cannot be exported, with the first reason that applies."""
     unknown = CK.check_unknown_teams(sel.rosters, sel.store.teams).select(

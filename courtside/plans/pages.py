@@ -195,3 +195,17 @@ def conform_stat_rows(spark: SparkSession, root: str) -> DataFrame:
                 for m in measure_cols)
     return conformed.select("family", *model.STAT_KEY, "player_id",
                             nulls.cast("int").alias("null_measures"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored tables.
+
+LATEST_FETCHES_SQL = """
+SELECT url, page_id, fetched_at
+FROM (SELECT url, page_id, fetched_at,
+             row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM crawl_pages
+      WHERE http_status = 200 AND html IS NOT NULL
+        AND lower(right(rtrim(html, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), 7))
+            = '</html>')
+WHERE rn = 1"""

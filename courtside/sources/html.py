@@ -297,9 +297,12 @@ def spread(pages: DataFrame) -> DataFrame:
     hash-distributed by ``page_id`` so that every slot parses a share.
     """
     spark = pages.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= slots:
-        return pages
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        if pages.rdd.getNumPartitions() >= slots:
+            return pages
+    except Exception:  # sessions without RDD access: always spread
+        slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return pages.repartition(slots, "page_id")
 
 

@@ -68,3 +68,12 @@ def test_stream_restart_resumes_without_repeats(spark, small):
     assert after.count() == before
     key = ["family", "stat_id", "competition", "season"]
     assert after.groupBy(*key).count().where(F.col("count") > 1).count() == 0
+
+
+def test_quarantine_preview_matches_the_load(spark, small):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    ingest.ingest_stat_pages(spark, small, out)
+    written = {tuple(r) for r in ingest.quarantined(spark, out)
+               .select("competition", "season", "reason").collect()}
+    preview = {tuple(r) for r in ingest.quarantined_cohorts(spark, small).collect()}
+    assert written == preview

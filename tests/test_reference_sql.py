@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from courtside.plans import audit, league, players, ratings, rosters
+from courtside.plans import audit, league, pages, players, ratings, rosters
 
 TABLES = ["per36_lines", "misc_lines", "advanced_lines", "players", "position_values",
           "national_teams", "rating_weights", "crawl_pages"]
@@ -52,6 +52,7 @@ CASES = [
     (players.merge_territory, players.MERGE_TERRITORY_SQL),
     (players.recode_positions, players.RECODE_POSITIONS_SQL),
     (players.repair_players, players.REPAIR_PLAYERS_SQL),
+    (pages.latest_fetches, pages.LATEST_FETCHES_SQL),
 ]
 
 
