@@ -6,11 +6,12 @@ one team per sheet row, so assembling the document in one task is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside import model
 from courtside.functions import scalars as S
+from courtside.operators.ranking import sequence_number
 
 LEAGUE_VERSION = 36
 
@@ -24,11 +25,12 @@ def active_teams(teams: DataFrame, rosters: DataFrame) -> DataFrame:
 def assign_team_ids(active: DataFrame) -> DataFrame:
     """``tid`` 0, 1, ... by rank ascending (NULL first), then name.
 
-    The window has no partition key: it runs over the active teams, one row
-    per team sheet entry, which is a bounded, hand-edited list.
+    Numbered with the distributed sequence helper rather than an
+    unpartitioned window, so no single task has to hold the list.
     """
-    w = Window.orderBy(F.col("rank").asc_nulls_first(), F.col("name").asc())
-    return active.select("name", (F.row_number().over(w) - 1).cast("int").alias("tid"))
+    order = [F.col("rank").asc_nulls_first(), F.col("name").asc()]
+    numbered = sequence_number(active.select("name", "rank"), order, "_n")
+    return numbered.select("name", (F.col("_n") - 1).cast("int").alias("tid"))
 
 
 def team_records(active: DataFrame, tids: DataFrame) -> DataFrame:
