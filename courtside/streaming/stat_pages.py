@@ -8,7 +8,7 @@ micro-batch is handled with ``foreachBatch``:
    batch id;
 2. the run's sources are derived from the staged navigation options, and the
    source cohorts that are not stored yet, not emitted yet, and touched by
-   this batch (all of them when new navigation arrived) are judged on their
+   this batch (all of them when new navigation arrived) are assessed on their
    staged pages (latest usable fetch per URL, pages 1..L present with a table
    in every family);
 3. the lines of newly complete cohorts are appended to the family tables,
@@ -91,7 +91,7 @@ class StatPageStream:
         """Append the lines of cohorts that became complete with this batch.
 
         ``touched`` limits the work to the cohorts whose pages arrived in this
-        batch; ``None`` (new navigation arrived) judges every source.
+        batch; ``None`` (new navigation arrived) assesses every source.
         """
         cohort_filter = F.lit(True)
         if touched is not None:
@@ -130,8 +130,8 @@ class StatPageStream:
         src_urls = urls.withColumn("base", base).join(sources.select("base"), "base",
                                                       "left_semi").drop("base")
         status = IG.page_status(rows, src_urls, sources)
-        verdicts = IG.cohort_verdicts(status, sources)
-        ready = verdicts.where(F.col("reason").isNull()).select(*model.COHORT, "last_page")
+        readiness = IG.cohort_readiness(status, sources)
+        ready = readiness.where(F.col("reason").isNull()).select(*model.COHORT, "last_page")
         lines = PG.cohort_stat_rows(rows, src_urls).join(ready, model.COHORT)
         lines = lines.where(F.col("page") <= F.col("last_page")).drop("last_page")
         conformed = PG.conform_stats(PG.first_line_per_key(lines)).transform(materialize)
