@@ -36,7 +36,9 @@ from courtside.sources import html as H
 from courtside.sources import sinks
 from courtside.session import materialize
 
-META_SCHEMA = "page_id long, url string, fetched_at timestamp, usable boolean, batch_id long"
+MAX_PRUNED_COHORTS = 64
+META_SCHEMA = ("page_id long, url string, fetched_at timestamp, usable boolean, "
+               "competition string, season int, batch_id long")
 
 
 class StatPageStream:
@@ -55,7 +57,7 @@ class StatPageStream:
     def _read(self, name: str, schema: str) -> DataFrame:
         return IG.read_if_present(self.spark, self._path(name), schema)
 
-    def stage(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple], bool]:
+    def stage(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple] | None, bool]:
         """Parse the batch's pages once and stage the results.
 
         Page metadata and parsed rows are partitioned by cohort (taken from
@@ -83,9 +85,13 @@ class StatPageStream:
         opts = H.options(good.where(~CR.stats_page(F.col("url")))).withColumn("batch_id", bid)
         opts = opts.transform(materialize)
         sinks.append_partitions(opts, self._path("staged_options"), ["batch_id"])
-        touched = [(r.competition, r.season) for r in
-                   stats.select("competition", "season").distinct().collect()]
-        return touched, opts.limit(1).count() > 0
+        # A handful of cohorts become a partition filter; a batch touching
+        # more than MAX_PRUNED_COHORTS simply assesses every source.
+        cohorts = (stats.select("competition", "season").distinct()
+                   .limit(MAX_PRUNED_COHORTS + 1).collect())
+        touched = [(r.competition, r.season) for r in cohorts]
+        navigation = opts.limit(1).count() > 0
+        return (None if len(touched) > MAX_PRUNED_COHORTS else touched), navigation
 
     def emit(self, batch_id: int, touched: list[tuple] | None) -> None:
         """Append the lines of cohorts that became complete with this batch.
@@ -101,9 +107,7 @@ class StatPageStream:
             for comp, season in touched:
                 cohort_filter = cohort_filter | ((F.col("competition") == comp)
                                                  & (F.col("season") == season))
-        meta_schema = ("page_id long, url string, fetched_at timestamp, usable boolean, "
-                       "competition string, season int, batch_id long")
-        meta = self._read("staged_meta", meta_schema).where(F.col("batch_id") <= batch_id)
+        meta = self._read("staged_meta", META_SCHEMA).where(F.col("batch_id") <= batch_id)
         nav_meta = meta.where(F.col("competition").isNull())
         stats_meta = meta.where(cohort_filter)
         current = CR.latest_fetches(
