@@ -209,3 +209,20 @@ FROM (SELECT url, page_id, fetched_at,
         AND lower(right(rtrim(html, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), 7))
             = '</html>')
 WHERE rn = 1"""
+
+TAG_COMPETITION_SQL = r"""
+WITH p AS (
+  SELECT page_id, url,
+         regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(/[^?#]*)?', 1) AS path,
+         regexp_extract(url, '^(.*)/(Per_36|Misc_Stats|Advanced_Stats)/All(/All)?/player/All/asc/([^/]*)$', 1)
+           AS base
+  FROM crawl_pages),
+s AS (SELECT *, string_split(path, '/') AS parts FROM p)
+SELECT page_id, parts[2] AS kind,
+       CASE WHEN parts[2] = 'nba' THEN 'NBA'
+            WHEN parts[2] = 'dleague' THEN 'DLeague'
+            WHEN len(parts) >= 5 THEN parts[5] END AS competition,
+       TRY_CAST(regexp_extract(CASE WHEN base <> '' THEN base ELSE path END, '[^/]*$')
+                AS INTEGER) AS season
+FROM s
+WHERE len(parts) >= 2 AND parts[2] IN ('nba', 'dleague', 'national', 'international')"""

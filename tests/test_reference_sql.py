@@ -53,6 +53,7 @@ CASES = [
     (players.recode_positions, players.RECODE_POSITIONS_SQL),
     (players.repair_players, players.REPAIR_PLAYERS_SQL),
     (pages.latest_fetches, pages.LATEST_FETCHES_SQL),
+    (pages.tag_competition, pages.TAG_COMPETITION_SQL),
 ]
 
 
