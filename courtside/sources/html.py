@@ -59,6 +59,9 @@ SKIP_CLASS = "scoreboard"
 NAV_LABELS = ("Year:", "Season:", "League:")
 
 
+_TABLE_TAGS = {"table", "thead", "tr", "td", "th", "a", "label", "select", "option"}
+
+
 class _PageParser(HTMLParser):
     def __init__(self, page_id: int, labels: tuple[str, ...], skip_class: str | None):
         super().__init__(convert_charrefs=True)
@@ -66,10 +69,12 @@ class _PageParser(HTMLParser):
         self.labels = labels
         self.skip_class = skip_class
         self.stack: list[tuple[str, bool]] = []   # (tag, opened a skipped block)
+        self.open_count: dict[str, int] = {}       # open elements per tag name
         self.skip_depth = 0
         self.ignore_text = 0                       # inside script/style
         self.table_count = 0
         self.tables: list[dict] = []               # open tables, innermost last
+        self.cell: dict | None = None              # open cell of the innermost kept table
         self.rows: list[dict] = []
         self.options: list[dict] = []
         self.label_text: list[str] | None = None
@@ -80,15 +85,21 @@ class _PageParser(HTMLParser):
 
     # -- element bookkeeping -------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        if tag in ("script", "style"):
-            self.ignore_text += 1
         skipped = False
-        if self.skip_class and self.skip_class in (a.get("class") or "").split():
-            self.skip_depth += 1
-            skipped = True
+        if attrs and self.skip_class:
+            for name, value in attrs:
+                if name == "class" and value and self.skip_class in value.split():
+                    self.skip_depth += 1
+                    skipped = True
+                    break
         if tag not in _VOID:
             self.stack.append((tag, skipped))
+            self.open_count[tag] = self.open_count.get(tag, 0) + 1
+        if tag not in _TABLE_TAGS:
+            if tag in ("script", "style"):
+                self.ignore_text += 1
+            return
+        a = dict(attrs) if attrs else {}
         if tag == "table":
             self._open_table(a)
         elif tag == "thead":
@@ -105,10 +116,10 @@ class _PageParser(HTMLParser):
                 if t["row"] is None:
                     t["row"] = {"cells": [], "in_head": t["in_head"]}
                 t["cell"] = {"th": tag == "th", "text": [], "links": [], "link": None}
+                self.cell = t["cell"]
         elif tag == "a":
-            cell = self._cell()
-            if cell is not None:
-                cell["link"] = {"href": a.get("href"), "text": []}
+            if self.cell is not None:
+                self.cell["link"] = {"href": a.get("href"), "text": []}
         elif tag == "label":
             self.label_text = []
         elif tag == "select":
@@ -121,13 +132,13 @@ class _PageParser(HTMLParser):
                 self.option = {"value": a.get("value"), "text": []}
 
     def handle_endtag(self, tag):
-        if tag in _VOID:
-            return
-        if not any(t == tag for t, _ in self.stack):
+        if tag in _VOID or not self.open_count.get(tag):
             return
         while self.stack:
             t, skipped = self.stack.pop()
-            self._end(t)
+            self.open_count[t] -= 1
+            if t in _TABLE_TAGS or t in ("script", "style"):
+                self._end(t)
             if skipped:
                 self.skip_depth -= 1
             if t == tag:
@@ -146,7 +157,7 @@ class _PageParser(HTMLParser):
         elif tag in ("td", "th"):
             self._close_cell()
         elif tag == "a":
-            cell = self._cell()
+            cell = self.cell
             if cell is not None and cell["link"] is not None:
                 link = cell["link"]
                 cell["links"].append({"href": link["href"],
@@ -167,7 +178,7 @@ class _PageParser(HTMLParser):
     def handle_data(self, data):
         if self.ignore_text:
             return
-        cell = self._cell()
+        cell = self.cell
         if cell is not None:
             cell["text"].append(data)
             if cell["link"] is not None:
@@ -181,9 +192,9 @@ class _PageParser(HTMLParser):
     def _table(self):
         return self.tables[-1] if self.tables and self.tables[-1]["kept"] else None
 
-    def _cell(self):
+    def _sync_cell(self):
         t = self._table()
-        return t["cell"] if t is not None else None
+        self.cell = t["cell"] if t is not None else None
 
     def _open_table(self, a):
         kept = self.skip_depth == 0
@@ -193,6 +204,7 @@ class _PageParser(HTMLParser):
             t["no"] = self.table_count
             self.table_count += 1
         self.tables.append(t)
+        self._sync_cell()
 
     def _close_cell(self):
         t = self._table()
@@ -208,6 +220,7 @@ class _PageParser(HTMLParser):
         t["row"]["cells"].append({"th": cell["th"], "text": "".join(cell["text"]).strip(),
                                   "links": cell["links"]})
         t["cell"] = None
+        self.cell = None
 
     def _close_row(self):
         t = self._table()
@@ -237,6 +250,7 @@ class _PageParser(HTMLParser):
             return
         self._close_row()
         t = self.tables.pop()
+        self._sync_cell()
         if t["kept"] and t["body_rows"] == 0:
             # A table without body rows is still reported, so that callers can
             # tell an empty listing from a page without a table.
