@@ -41,8 +41,8 @@ def score_linear(features: DataFrame, weights: dict[str, dict[str, float]]) -> D
     return features.select(*model.STAT_KEY, "player_id", *outputs)
 
 
-def weighted_score(ratings: DataFrame, weights: dict[str, int], divisor: int,
-                   name: str = "ovr", prefix: str = "r_") -> Column:
+def weighted_score(weights: dict[str, int], divisor: int, name: str = "ovr",
+                   prefix: str = "r_") -> Column:
     """Weighted mean of rating columns; NULL when any weighted rating is NULL."""
     total = reduce(lambda a, b: a + b,
                    [F.lit(float(w)) * F.col(prefix + r) for r, w in weights.items()])
@@ -51,13 +51,13 @@ def weighted_score(ratings: DataFrame, weights: dict[str, int], divisor: int,
 
 def calibration_score() -> Column:
     """The 14-rating OVR used to calibrate cohorts (height left out)."""
-    return weighted_score(None, model.CALIBRATION_WEIGHTS, model.CALIBRATION_DIVISOR)
+    return weighted_score(model.CALIBRATION_WEIGHTS, model.CALIBRATION_DIVISOR)
 
 
 def selection_score() -> Column:
     """The 15-rating OVR used to rank squad candidates, rounded to 9 places so
     that summation noise never decides a tie."""
-    return F.round(weighted_score(None, model.SELECTION_WEIGHTS, model.SELECTION_DIVISOR), 9
+    return F.round(weighted_score(model.SELECTION_WEIGHTS, model.SELECTION_DIVISOR), 9
                    ).alias("ovr")
 
 
