@@ -168,7 +168,8 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
         survivors = (tagged_rows.join(kept_tags, ["player_id", "national_team"], "left_semi")
                      .select("page_id", "table_no").distinct())
         failed = (claims.where("claimed").select("page_id", "table_no")
-                  .join(survivors, ["page_id", "table_no"], "left_anti"))
+                  .join(survivors, ["page_id", "table_no"], "left_anti")
+                  .unionByName(_held_by_earlier_tables(run, claims, stored)))
         blocked_next = blocked.unionByName(failed).distinct().transform(materialize)
         if blocked_next.count() == blocked.count():
             break
@@ -186,6 +187,32 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
     return claims.select("page_id", "table_no", "label", "claimed")
 
 
+def _held_by_earlier_tables(run: "RunRosters", claims: DataFrame,
+                            stored: DataFrame) -> DataFrame:
+    """Claimed tables whose label a player loaded from an earlier table already
+    holds after repairs (for instance a dual national re-tagged to the
+    territory).  Each new id's origin is its first incoming row."""
+    rows = run.incoming(claims).transform(CL.drop_mismatched_players).transform(
+        CL.merge_territory)
+    origin = (rows.where(F.col("player_id").isNotNull()).groupBy("player_id")
+              .agg(F.min_by(F.struct("source_rank", "table_no", "page_id", "national_team"),
+                            F.struct("source_rank", "table_no", "row_no")).alias("o"))
+              .join(stored.select("player_id"), "player_id", "left_anti")
+              .select("o.*")
+              .where(F.col("national_team").isNotNull())
+              .select(F.col("national_team").alias("label"),
+                      F.col("source_rank").alias("_o_rank"), F.col("table_no").alias("_o_table"),
+                      F.col("page_id").alias("_o_page")))
+    claimed = (claims.where("claimed").select("page_id", "table_no", "label")
+               .join(run.labels.select("page_id", "table_no", "source_rank"),
+                     ["page_id", "table_no"]))
+    earlier = ((F.col("_o_rank") < F.col("source_rank"))
+               | ((F.col("_o_rank") == F.col("source_rank"))
+                  & (F.col("_o_table") < F.col("table_no"))))
+    return (claimed.join(origin, "label").where(earlier)
+                   .select("page_id", "table_no").distinct())
+
+
 def resolve_national_claims(spark: SparkSession, root: str,
                             year: int = DEFAULT_YEAR) -> DataFrame:
     """Claims of the run's national tables after repeating until stable."""

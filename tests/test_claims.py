@@ -59,3 +59,26 @@ def test_second_table_is_tagged_when_the_first_tags_nobody(spark):
 def test_a_stored_tag_blocks_every_claim(spark):
     stored = [player(1, "Spain", tag="Spain")]
     assert claimed(spark, stored) == {0: False, 1: False}
+
+
+class TerritoryRun(Run):
+    """Table 0 is labelled United States and holds a US/PR dual national; table 1
+    is labelled Puerto Rico."""
+
+    def __init__(self, spark):
+        super().__init__(spark, [player(1, "France")])
+        self.labels = self.labels.sparkSession.createDataFrame(
+            [(1, 0, 1, "United States"), (1, 1, 1, "Puerto Rico")],
+            "page_id long, table_no int, source_rank int, label string")
+
+    def incoming(self, claims):
+        rows = super().incoming(claims)
+        nat = F.when(F.col("table_no") == 0, F.lit("United States")).otherwise(F.lit("Puerto Rico"))
+        nat2 = F.when((F.col("table_no") == 0) & (F.col("player_id") == 10),
+                      F.lit("Puerto Rico")).otherwise(F.lit(None).cast("string"))
+        return rows.withColumn("nationality", nat).withColumn("nationality2", nat2)
+
+
+def test_territory_retag_blocks_a_later_claim(spark):
+    got = {r.table_no: r.claimed for r in resolve_claims(TerritoryRun(spark)).collect()}
+    assert got == {0: True, 1: False}
