@@ -67,8 +67,8 @@ def compute_raw_ratings(spark: SparkSession, root: str, out: str | None = None)
 
 
 def overall_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Calibration OVR of every raw-rated line."""
-    return SC.overall_scores(rated_lines(spark, root))
+    """Calibration OVR of every raw-rated line (raw ratings read once, so not stored)."""
+    return SC.overall_scores(raw_ratings(spark, root))
 
 
 def anchor_seasons(spark: SparkSession, root: str) -> DataFrame:
