@@ -203,3 +203,7 @@ SELECT player_id, rating,
             AS INTEGER) AS value
 FROM (SELECT * FROM adjusted WHERE player_id IN (SELECT player_id FROM rosters))
 UNPIVOT INCLUDE NULLS (value FOR rating IN ({", ".join(f"r_{r} AS {r}" for r in model.RATINGS)}))"""
+
+CHECK_UNKNOWN_TEAMS_SQL = _TEAMS_SQL + """
+SELECT player_id, squad FROM rosters r
+WHERE NOT EXISTS (SELECT 1 FROM teams t WHERE t.name = r.squad)"""

@@ -54,6 +54,7 @@ CASES = [
     (players.repair_players, players.REPAIR_PLAYERS_SQL),
     (pages.latest_fetches, pages.LATEST_FETCHES_SQL),
     (pages.tag_competition, pages.TAG_COMPETITION_SQL),
+    (audit.check_unknown_teams, league.CHECK_UNKNOWN_TEAMS_SQL),
 ]
 
 
