@@ -3,9 +3,9 @@
 The join is a product of the sparse document by n-gram matrix with itself,
 done in blocks.  Sizes bound what has to be multiplied: with a similarity of
 t or more, two sets overlap in at least t times the larger one, so they share
-an n-gram within the first ``size - ceil(t * size) + 1`` of each under any
-common order.  Only documents that share such an n-gram meet in a block, where
-their overlap counts are accumulated and compared exactly.  As the result is a
+k n-grams or more within the first ``size - ceil(t * size) + k`` of each under any
+common order.  Documents with fewer shared n-grams are left out.  The others
+meet in blocks, where their overlap counts are accumulated and compared exactly.  As the result is a
 grouping, documents already connected need not be compared again.
 """
 
@@ -26,6 +26,12 @@ from courtside.session import materialize
 LATE = 100_000  # the most frequent n-grams, which come last in the common order; any order is exact
 BLOCK = 256  # documents on one side of a block
 COLUMNS = 8_192  # n-grams multiplied at a time
+SHARE = 8  # one n-gram in so many must be shared within the searched ones
+
+
+def least_shared(size: int) -> int:
+    """n-grams that similar documents share within the searched ones, by the smaller size."""
+    return -(-size // SHARE)
 
 
 def _frequent(docs: DataFrame, words: int) -> np.ndarray:
@@ -54,7 +60,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(size)
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                 is_late = np.isin(grams, late.value, assume_unique=True, kind="sort") if size and len(late.value) else np.zeros(size, bool)
-                need = size + percent * size // -100 + 1 if size else 0
+                need = size + percent * size // -100 + least_shared(size)
                 prefixes.append(np.concatenate([grams[~is_late][:need], grams[is_late][: max(0, need - int((~is_late).sum()))]]))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)))
@@ -131,9 +137,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Deal members to blocks so that any two meet unless both belong to the group's main part.
+    """Deal members to blocks so that any two meet unless both belong to the cluster's main part.
 
-    ``rows`` has gram, member, main, and the group's numbers of members that
+    ``rows`` has cluster, member, main, and the cluster's numbers of members that
     are (n_main) and aren't (n_rest) in the main part.
     """
     count = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
@@ -142,8 +148,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
     others = others.otherwise(F.concat(
         F.transform(F.sequence(F.lit(1), count("n_rest")), lambda k: F.struct(F.least(k - 1, "_own").alias("rest"), F.lit(-1).alias("main"), F.greatest(k - 1, "_own").alias("more"))),
         F.when(F.col("n_main") > 0, F.transform(F.sequence(F.lit(1), F.greatest(count("n_main"), F.lit(1))), lambda k: F.struct(F.col("_own").alias("rest"), (k - 1).alias("main"), F.lit(-1).alias("more")))).otherwise(F.array())))
-    return rows.withColumn("_own", own).select(F.explode(others).alias("_place"), "gram", "member").select(
-        F.xxhash64("gram", "_place.rest", "_place.main", "_place.more").alias("block"), "member")
+    return rows.withColumn("_own", own).select(F.explode(others).alias("_place"), "cluster", "member").select(
+        F.xxhash64("cluster", "_place.rest", "_place.main", "_place.more").alias("block"), "member")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -158,28 +164,36 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     found = materialize(_prefixes(docs, words, percent), "prefixes")
     filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = filled.groupBy("digest").agg(F.min("doc_id").alias("member"))
-    first = filled.groupBy("digest").agg(F.min_by("prefix", "doc_id").alias("prefix"), F.min("doc_id").alias("member"))
-    postings = first.select("member", F.explode("prefix").alias("gram")).repartition("gram")
-    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("member")).alias("_who"), F.min("member").alias("_first")).where("n > 1")
-    # Many n-grams have the same members; one of them is enough.
-    shared = shared.groupBy("n", "_who", "_first").agg(F.min("gram").alias("gram")).select("gram", "n")
-    members = materialize(postings.join(shared, "gram").select("gram", "n", "member"), "shared-n-grams")
-    sets = materialize(_sets(docs.join(members.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi"), words), "n-gram-sets")
+    first = filled.groupBy("digest").agg(F.min_by("prefix", "doc_id").alias("prefix"), F.min("doc_id").alias("member"), F.first("n_shingles").alias("n_shingles"))
+    # A similar document is smaller by the factor of the similarity at most.
+    bound = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / SHARE).cast("int")
+    postings = first.select("member", bound.alias("bound"), F.explode("prefix").alias("gram")).repartition("gram")
+    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("bound")).where("n > 1").select("gram")
+    shared = materialize(postings.join(shared, "gram").select("gram", "member", "bound"), "shared-n-grams")
+    able = shared.groupBy("member").agg(F.count(F.lit(1)).alias("_shared"), F.first("bound").alias("bound")).where("_shared >= bound").select("member")
+    shared = materialize(shared.join(able, "member").select("gram", "member"), "shared-n-grams")
+    grams = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n_gram"), F.min("member").alias("_first")).where("n_gram > 1")
+    shared = materialize(shared.join(grams, "gram"), "n-gram-groups")
+    # Documents that n-grams connect form a cluster; links never leave it.
+    clusters = components(shared.select(F.col("member").alias("a"), F.col("_first").alias("b"))).withColumnRenamed("component", "cluster")
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    members = materialize(clusters.withColumnRenamed("node", "member").join(sizes, "cluster"), "clusters")
+    sets = materialize(_sets(docs.join(members.select(F.col("member").alias("doc_id")), "doc_id", "left_semi"), words), "n-gram-sets")
     sets = sets.dropDuplicates(["member"])
 
-    # First compare within blocks.  Large groups are then mostly connected.
-    block = F.xxhash64("gram", F.pmod(F.xxhash64("member"), F.ceil(F.col("n") / BLOCK)))
-    links = materialize(_links(members.select(block.alias("block"), "member"), sets, percent), "links")
-    large = members.where(F.col("n") > BLOCK)
-    if not large.isEmpty():
-        # Then compare what isn't in a large group's main part with all of the group.
-        part = large.join(components(links).withColumnRenamed("node", "member"), "member", "left")
-        part = part.withColumn("component", F.coalesce("component", "member"))
-        parts = part.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n_main"))
-        main = parts.groupBy("gram").agg(F.max_by("component", F.struct("n_main", "component")).alias("_main"), F.max("n_main").alias("n_main"), F.sum("n_main").alias("n"))
-        main = main.where("n > n_main").select("gram", "_main", "n_main", (F.col("n") - F.col("n_main")).alias("n_rest"))
-        rest = part.drop("n").join(main, "gram").withColumn("main", F.col("component") == F.col("_main"))
-        links = links.union(_links(_blocks(rest), sets, percent))
+    # Compare a cluster in one block, or if it is larger, first those that have their most frequent n-gram in common.
+    most = shared.groupBy("member").agg(F.max(F.struct("n_gram", "gram")).alias("_most"))
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("_most.n_gram") / BLOCK))
+    block = F.when(F.col("n") <= BLOCK, F.xxhash64("cluster")).otherwise(F.xxhash64("cluster", "_most.gram", part))
+    links = materialize(_links(members.join(most, "member").select(block.alias("block"), "member"), sets, percent), "links")
+    # Then compare what isn't in a large cluster's main part with all of the cluster.
+    part = members.where(F.col("n") > BLOCK).join(components(links).withColumnRenamed("node", "member"), "member", "left")
+    part = part.withColumn("component", F.coalesce("component", "member"))
+    parts = part.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n_main"))
+    main = parts.groupBy("cluster").agg(F.max(F.struct("n_main", "component")).alias("_main"), F.sum("n_main").alias("n"))
+    main = main.where("n > _main.n_main").select("cluster", F.col("_main.component").alias("_main"), F.col("_main.n_main").alias("n_main"), (F.col("n") - F.col("_main.n_main")).alias("n_rest"))
+    rest = part.drop("n").join(main, "cluster").withColumn("main", F.col("component") == F.col("_main"))
+    links = links.union(materialize(_links(_blocks(rest), sets, percent), "links"))
     named = components(links).withColumnRenamed("node", "member")
     return (found.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
             .join(same.join(named, "member", "left").select("digest", F.coalesce("component", "member").alias("_group")), "digest", "left")
