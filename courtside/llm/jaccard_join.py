@@ -12,6 +12,7 @@ grouping, documents already connected need not be compared again.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,9 +77,10 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     def pack(batches):
         for batch in batches:
             packed = [grams.tobytes() for grams in shingle_sets(batch["text"], words)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["member", "grams"])
+            sizes = pa.array([len(grams) // 8 for grams in packed], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(packed, pa.binary())], names=["member", "size", "grams"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "member long, grams binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "member long, size long, grams binary")
 
 
 def linked_rows(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -132,7 +134,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 grams.append(np.frombuffer(packed.as_buffer(), dtype=np.uint64))
         yield finish()
 
-    rows = members.join(sets, "member").select("block", "member", "grams")
+    rows = members.join(sets.select("member", "grams"), "member").select("block", "member", "grams")
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
 
 
@@ -176,11 +178,19 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = materialize(shared.join(grams, "gram"), "n-gram-groups")
     # Documents that n-grams connect form a cluster; links never leave it.
     clusters = components(shared.select(F.col("member").alias("a"), F.col("_first").alias("b"))).withColumnRenamed("component", "cluster")
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    members = materialize(clusters.withColumnRenamed("node", "member").join(sizes, "cluster"), "clusters")
+    members = materialize(clusters.withColumnRenamed("node", "member"), "clusters")
     sets = materialize(_sets(docs.join(members.select(F.col("member").alias("doc_id")), "doc_id", "left_semi"), words), "n-gram-sets")
     sets = sets.dropDuplicates(["member"])
 
+    # A large cluster is split by size: sizes of similar documents are at most one step apart.
+    count = lambda: F.count(F.lit(1)).alias("n")
+    step = F.floor(F.log("size") / (math.log(100 / percent) * (1 + 1e-9)))
+    steps = F.when(F.col("n") <= BLOCK, F.array(F.lit(0).cast("long"))).otherwise(F.array(step, step + 1))
+    members = (members.join(members.groupBy("cluster").agg(count()), "cluster").join(sets.select("member", "size"), "member")
+               .select("member", F.explode(steps).alias("_step"), "cluster")
+               .select("member", F.xxhash64("cluster", "_step").alias("cluster")))
+    members = materialize(members.join(members.groupBy("cluster").agg(count()), "cluster"), "clusters")
+
     # Compare a cluster in one block, or if it is larger, first those that have their most frequent n-gram in common.
     most = shared.groupBy("member").agg(F.max(F.struct("n_gram", "gram")).alias("_most"))
     part = F.pmod(F.xxhash64("member"), F.ceil(F.col("_most.n_gram") / BLOCK))
