@@ -102,7 +102,7 @@ def clamp_rating(x: ColumnOrName) -> Column:
 
 def birth_location(city: ColumnOrName, country: ColumnOrName) -> Column:
     """``city, country``; the non-NULL one alone; NULL when both are NULL."""
-    return F.nullif(F.concat_ws(", ", _c(city), _c(country)), F.lit(""))
+    return F.coalesce(F.concat(_c(city), F.lit(", "), _c(country)), _c(city), _c(country))
 
 
 def college_or_blank(college: ColumnOrName) -> Column:

@@ -40,11 +40,10 @@ def check_cohort_counts(per36: DataFrame, advanced: DataFrame, misc: DataFrame,
 
 
 def check_row_totals(per36: DataFrame, advanced: DataFrame, misc: DataFrame) -> DataFrame:
-    """Stored row count of each family."""
-    parts = [per36.select(F.lit("per36").alias("family")),
-             misc.select(F.lit("misc").alias("family")),
-             advanced.select(F.lit("advanced").alias("family"))]
-    return reduce(DataFrame.unionByName, parts).groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    """Stored row count of each family; 0 for an empty one."""
+    parts = [lines.agg(F.count(F.lit(1)).alias("n")).select(F.lit(family).alias("family"), "n")
+             for family, lines in (("per36", per36), ("misc", misc), ("advanced", advanced))]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_orphan_stats(per36: DataFrame, players: DataFrame) -> DataFrame:

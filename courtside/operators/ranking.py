@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import materialize
+
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # record position within the partition below it.
 _POSITION_BITS = 33
@@ -27,14 +29,15 @@ def rank_within_groups(df: DataFrame, group: str, order: list[Column], rank_col:
     NULL in ``group`` is one group.  If ``size_col`` is given it receives the
     group's row count.
 
-    Plan: one range exchange on (group, order), a sort within partitions, a
-    partial aggregation of per-partition group counts (at most partitions +
+    Plan: one range exchange on (group, order) and a sort within partitions,
+    whose rows are stored once with their partition and position, as a second
+    run of the exchange could cut the rows elsewhere; then a partial aggregation of per-partition group counts (at most partitions +
     groups rows) and a join of that small table back on (partition, group).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(group).asc_nulls_first(), *order]
-    sorted_rows = (df.repartitionByRange(n, *sort_key)
+    sorted_rows = materialize(df.repartitionByRange(n, *sort_key)
                      .sortWithinPartitions(*sort_key)
                      .withColumn("_part", F.spark_partition_id())
                      .withColumn("_pos", F.monotonically_increasing_id()

@@ -121,8 +121,8 @@ class RunRosters:
                        .join(self.pages.select("page_id", "source_rank"), "page_id"))
 
     def incoming(self, claims: DataFrame) -> DataFrame:
-        """Conformed incoming rows tagged with the claimed labels of their tables."""
-        tags = claims.where("claimed").select("page_id", "table_no",
+        """Conformed incoming rows with the label of each table that tags its players."""
+        tags = claims.where("tags" if "tags" in claims.columns else "claimed").select("page_id", "table_no",
                                               F.col("label").alias("_tag"))
         rows = conform_players(self.rows, self.year).join(tags, ["page_id", "table_no"], "left")
         return rows.withColumn("national_team", F.col("_tag")).drop("_tag")
@@ -144,12 +144,13 @@ def _load(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return CL.insert_if_absent(repaired_store, repaired_in).transform(CL.recode_positions)
 
 
-def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
+def resolve_claims(run: RunRosters) -> DataFrame:
     """Repeat claims until none change.
 
     A claim only counts when at least one of the table's players still holds
     the tag after loading and repairs; otherwise the next table with that
-    label may claim it.  Each round is a DataFrame job over the run's rows;
+    label may claim it.  The failed table still tags its players (column
+    ``tags``), so that those who match neither nationality are removed.  Each round is a DataFrame job over the run's rows;
     the claims table (one row per national table) is materialised between
     rounds so the lineage stays one round deep.
     """
@@ -157,9 +158,9 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
     held = stored.where(F.col("national_team").isNotNull()).select(
         F.col("national_team").alias("label")).distinct()
     candidates = run.labels.join(held, "label", "left_anti")
-    blocked = run.labels.select("page_id", "table_no").limit(0)
+    blocked = void = run.labels.select("page_id", "table_no").limit(0)
     claims = CL.claim_national_team(run.labels, stored).transform(materialize)
-    for _ in range(max_rounds):
+    while True:  # every round but the last blocks one more table at least
         loaded = _load(stored, run.incoming(claims))
         kept_tags = (loaded.join(run.rows.select("player_id").distinct(), "player_id")
                      .select("player_id", "national_team"))
@@ -167,9 +168,10 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
                        .select("page_id", "table_no", "player_id", "national_team"))
         survivors = (tagged_rows.join(kept_tags, ["player_id", "national_team"], "left_semi")
                      .select("page_id", "table_no").distinct())
-        failed = (claims.where("claimed").select("page_id", "table_no")
-                  .join(survivors, ["page_id", "table_no"], "left_anti")
-                  .unionByName(_held_by_earlier_tables(run, claims, stored)))
+        lost = (claims.where("claimed").select("page_id", "table_no")
+                .join(survivors, ["page_id", "table_no"], "left_anti"))
+        void = void.unionByName(lost).distinct().transform(materialize)
+        failed = void.unionByName(_held_by_earlier_tables(run, claims, stored))
         blocked_next = blocked.unionByName(failed).distinct().transform(materialize)
         if blocked_next.count() == blocked.count():
             break
@@ -181,10 +183,12 @@ def resolve_claims(run: RunRosters, max_rounds: int = 20) -> DataFrame:
                                F.col("f.table_no").alias("table_no"),
                                F.lit(True).alias("_won"))
         claims = (run.labels.join(winners, ["label", "page_id", "table_no"], "left")
+                  .join(void.withColumn("_void", F.lit(True)), ["page_id", "table_no"], "left")
                   .select("page_id", "table_no", "label",
-                          F.coalesce("_won", F.lit(False)).alias("claimed"))
+                          F.coalesce("_won", F.lit(False)).alias("claimed"),
+                          F.coalesce("_won", "_void", F.lit(False)).alias("tags"))
                   .transform(materialize))
-    return claims.select("page_id", "table_no", "label", "claimed")
+    return claims
 
 
 def _held_by_earlier_tables(run: "RunRosters", claims: DataFrame,
@@ -216,7 +220,7 @@ def _held_by_earlier_tables(run: "RunRosters", claims: DataFrame,
 def resolve_national_claims(spark: SparkSession, root: str,
                             year: int = DEFAULT_YEAR) -> DataFrame:
     """Claims of the run's national tables after repeating until stable."""
-    return resolve_claims(RunRosters(spark, root, year))
+    return resolve_claims(RunRosters(spark, root, year)).select("page_id", "table_no", "label", "claimed")
 
 
 def insert_if_absent_players(spark: SparkSession, root: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,8 +13,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it
-    is used as is.  Only when the session leaves it unset (a local session)
-    is a fresh private folder created and registered.
+    is used as is.  Only a local session may leave it unset; it gets a
+    fresh private folder.  On a cluster executors and driver don't share
+    such a folder, so a missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -22,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder for master {master!r}")
         root = tempfile.mkdtemp(prefix="courtside-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:

@@ -303,21 +303,9 @@ def _batches(rows: list[dict], schema: pa.Schema, size: int = 2048) -> Iterator[
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over the task slots before the CPU-bound parse.
-
-    A crawl stored in many files is already read by many tasks and is left
-    as it is.  When the scan yields fewer partitions than there are task
-    slots (a single large file, or a small filtered set), the pages are
-    hash-distributed by ``page_id`` so that every slot parses a share.
-    """
-    spark = pages.sparkSession
-    try:
-        slots = spark.sparkContext.defaultParallelism
-        if pages.rdd.getNumPartitions() >= slots:
-            return pages
-    except Exception:  # sessions without RDD access: always spread
-        slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(slots, "page_id")
+    """Spread pages evenly over tasks before the CPU-bound parse, however the crawl is stored."""
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(n, "page_id")
 
 
 def table_rows(pages: DataFrame, skip_class: str | None = SKIP_CLASS) -> DataFrame:

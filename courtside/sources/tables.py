@@ -72,11 +72,6 @@ def unpivot_weights(sheet: DataFrame) -> DataFrame:
                          F.col("weight").cast("double").alias("weight")))
 
 
-# A weight sheet is a hand-edited tab with one row per model input; anything
-# larger is not a weight sheet.
-MAX_WEIGHT_ROWS = 1000
-
-
 def load_coefficients(sheet: DataFrame) -> dict[str, dict[str, float]]:
     """Validate the weight sheet and return ``{feature: {rating: weight}}``.
 
@@ -85,10 +80,11 @@ def load_coefficients(sheet: DataFrame) -> dict[str, dict[str, float]]:
     the one table brought to the driver: the weights become literals in the
     scoring projection.
     """
-    rows = sheet.select("attr", *model.RATINGS).limit(MAX_WEIGHT_ROWS + 1).collect()
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError("rating weight sheet is too large to be a weight sheet")
     expected = [model.CONSTANT, *model.FEATURES]
+    n = sheet.count()
+    if n > 2 * len(expected):
+        raise ValueError(f"rating weights do not match the model: {n} rows instead of {len(expected)}")
+    rows = sheet.select("attr", *model.RATINGS).collect()
     names = [r["attr"] for r in rows]
     missing = sorted(set(expected) - set(names))
     extra = sorted({n for n in names if n not in set(expected)}, key=str)

@@ -200,6 +200,9 @@ def stream_stat_pages(spark: SparkSession, root: str, out: str | None = None,
     page load's.
     """
     out = (out or run_folder(spark, "stream")).rstrip("/")
-    query, job = start(spark, root, root, out, year, glob="crawl_pages.parquet")
+    table = f"{root}/crawl_pages.parquet"
+    one_file = all(f.endswith("/crawl_pages.parquet") for f in spark.read.parquet(table).inputFiles())
+    query, job = (start(spark, root, root, out, year, glob="crawl_pages.parquet") if one_file
+                  else start(spark, table, root, out, year))
     query.awaitTermination()
     return job.lines()
