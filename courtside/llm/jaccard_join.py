@@ -25,7 +25,7 @@ from courtside.llm.ngrams import shingle_sets
 from courtside.session import materialize
 
 LATE = 100_000  # the most frequent n-grams, which come last in the common order; any order is exact
-BLOCK = 256  # documents on one side of a block
+BLOCK = 1_024  # documents on one side of a block
 COLUMNS = 8_192  # n-grams multiplied at a time
 SHARE = 8  # one n-gram in so many must be shared within the searched ones
 
