@@ -164,7 +164,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.col("text").cast("string"), "lang")
     trusted = (labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
                .withColumn("_held", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)) == 0))
-    parts, contexts = probabilities(count_ngrams(docs.join(trusted.where("NOT _held"), "doc_id", "left_semi")))
+    # Labels grow with the documents, so they are never broadcast.
+    counted = count_ngrams(docs.join(trusted.where("NOT _held").hint("shuffle_hash"), "doc_id", "left_semi"))
+    parts, contexts = probabilities(materialize(counted, "trusted-n-grams"))
     model = docs.sparkSession.sparkContext.broadcast(Model(parts.toPandas(), contexts.toPandas()))
 
     def score(batches):
