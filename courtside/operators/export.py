@@ -41,10 +41,6 @@ def team_records(active: DataFrame, tids: DataFrame) -> DataFrame:
                         S.flag_url("iso2").alias("img_url"), F.lit(10).alias("pop")))
 
 
-def _fail(message: str, detail: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(message), F.coalesce(detail.cast("string"), F.lit("NULL"))))
-
-
 def clamp_ratings_wide(adjusted: DataFrame) -> DataFrame:
     """Adjusted ratings rounded half to even and clamped to 0..100, one column each."""
     return adjusted.select("player_id", *[S.clamp_rating("r_" + r).alias(r)
@@ -58,42 +54,56 @@ def clamp_ratings_long(adjusted: DataFrame) -> DataFrame:
                 .select("player_id", "rating", F.col("value").cast("int").alias("value")))
 
 
-def player_records(rosters: DataFrame, players: DataFrame, adjusted: DataFrame,
-                   tids: DataFrame) -> DataFrame:
-    """One export record per selected player.
+def selected_players(rosters: DataFrame, players: DataFrame, adjusted: DataFrame,
+                     tids: DataFrame) -> DataFrame:
+    """Every selected player with team id, ratings and biography, and every
+    reason (``reason``, parted by ``; ``) why the league file can't hold them.
 
-    Fails the job with a clear message when a selected player's squad has no
-    team id, a rating is NULL or the birth date is NULL.  The team id table
+    ``reason`` is NULL for players that the file can hold.  The team id table
     has one row per active team; the planner broadcasts it by its size.
     """
     t = tids.select(F.col("name").alias("_team"), "tid")
-    base = (rosters.select("player_id", "squad", "squad_rank")
+    null_rating = F.greatest(*[F.col(r).isNull().cast("int") for r in model.RATINGS]) == 1
+    reasons = F.concat_ws(
+        "; ",
+        F.when(F.col("tid").isNull(), F.lit("squad is not a known team")),
+        F.when(null_rating, F.lit("a rating is NULL")),
+        F.when(F.col("birth_date").isNull(), F.lit("no birth date")))
+    return (rosters.select("player_id", "squad", "squad_rank")
                    .join(players.select("player_id", "name", "pos", "height", "weight",
                                         "birth_date", "birth_city", "nationality", "college"),
                          "player_id", "left")
                    .join(clamp_ratings_wide(adjusted), "player_id", "left")
-                   .join(t, F.col("squad").eqNullSafe(F.col("_team")), "left"))
-    any_null_rating = F.greatest(*[F.col(r).isNull().cast("int") for r in model.RATINGS]) == 1
-    tid = F.when(F.col("tid").isNull(),
-                 _fail("selected player has no team id for squad: ", F.col("squad"))
-                 ).otherwise(F.col("tid"))
-    ratings = F.when(any_null_rating,
-                     _fail("selected player has a NULL rating: ", F.col("player_id"))
-                     ).otherwise(F.struct(*[F.col(r) for r in model.RATINGS]))
-    born_year = F.when(F.col("birth_date").isNull(),
-                       _fail("selected player has no birth date: ", F.col("player_id"))
-                       ).otherwise(F.year("birth_date"))
-    return base.select(
-        "player_id", tid.cast("int").alias("tid"), "name", "pos",
+                   .join(t, F.col("squad") == F.col("_team"), "left")
+                   .withColumn("reason", F.nullif(reasons, F.lit(""))))
+
+
+def player_records(selected: DataFrame) -> DataFrame:
+    """One export record per selected player that the league file can hold."""
+    return selected.where(F.col("reason").isNull()).select(
+        "player_id", F.col("tid").cast("int").alias("tid"), "name", "pos",
         F.col("height").cast("int").alias("hgt"),
         F.bround(S.impute_weight("weight", "height"), 0).cast("bigint").alias("weight"),
-        born_year.cast("int").alias("born_year"),
+        F.year("birth_date").cast("int").alias("born_year"),
         S.birth_location("birth_city", "nationality").alias("born_loc"),
         S.college_or_blank("college").alias("college"),
-        ratings.alias("ratings"),
+        F.struct(*[F.col(r) for r in model.RATINGS]).alias("ratings"),
         "squad", "squad_rank")
 
 
+def rejected_players(selected: DataFrame) -> DataFrame:
+    """Selected players that the league file can't hold, with every reason."""
+    return selected.where(F.col("reason").isNotNull()).select("player_id", "squad", "reason")
+
+
+def team_sizes(teams: DataFrame, players: DataFrame, least: int = model.ROSTER_MIN) -> DataFrame:
+    """Players of each team in the league file, and whether they are under ``least``."""
+    counts = players.groupBy("tid").agg(F.count(F.lit(1)).alias("players"))
+    n = F.coalesce("players", F.lit(0).cast("bigint"))
+    return (teams.select("tid", "name").join(counts, "tid", "left")
+                 .select("tid", "name", n.alias("players"), (n < least).alias("below_minimum")))
+
+
 def league_settings(n_teams: Column) -> Column:
     """The 17 game settings as an ordered array of ``{key, value}`` with variant values."""
     def kv(key: str, value_json: Column | str) -> Column:

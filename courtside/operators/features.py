@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside import model
@@ -53,13 +53,18 @@ def consolidate_stats(per36: DataFrame, misc: DataFrame, advanced: DataFrame,
              .join(pl, "player_id").join(pos, "_pos"))
 
 
+def total_minutes() -> Column:
+    """Minutes over all games of a per-36 line."""
+    return (F.col("games") * F.col("minutes")).cast("double")
+
+
 def derive_features(joined: DataFrame) -> DataFrame:
     """Project the key, total minutes and the 41 features of consolidated lines."""
     f = two_point(joined)
     cols = {
         "stat_id": F.col("stat_id"), "competition": F.col("competition"),
         "season": F.col("season"), "player_id": F.col("player_id"),
-        "total_minutes": (F.col("games") * F.col("minutes")).cast("double"),
+        "total_minutes": total_minutes(),
     }
     for name in model.FEATURES:
         cols[name] = F.col(name)

@@ -69,13 +69,13 @@ def select_rosters(candidates: DataFrame, k: int = model.ROSTER_MAX,
                    n: int = model.ROSTER_MIN) -> DataFrame:
     """Up to ``k`` players for every squad that has at least ``n`` candidates.
 
-    The top-k is taken first (group limit before the shuffle) and the squad
-    sizes come from a partial count; the two meet in a join on the squad,
-    whose size table holds one row per nation.
+    Squads are counted after the group limit, which keeps as many rows of
+    each as either number asks for: one pass over the candidates.
     """
-    top = top_k_per_squad(candidates, k)
-    big = min_squad_size(candidates, n).select(F.col("squad").alias("_squad"))
-    return (top.join(big, top["squad"].eqNullSafe(big["_squad"]), "left_semi")
+    top = top_k_per_squad(candidates, max(k, n))
+    size = F.count(F.lit(1)).over(Window.partitionBy("squad"))
+    return (top.withColumn("_size", size)
+               .where((F.col("_size") >= n) & (F.col("squad_rank") <= k))
                .select("squad", F.col("squad_rank").cast("int").alias("squad_rank"),
                        "player_id", "ovr"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import scalars as S
-from courtside.operators import checks as CK
 from courtside.operators import export as EX
 from courtside.operators import selection as SE
 from courtside import model
@@ -60,6 +59,25 @@ class _Selection:
         self.active = EX.active_teams(s.teams, self.rosters)
         self.tids = EX.assign_team_ids(self.active)
 
+    def players(self) -> DataFrame:
+        """The selected players as the league file needs them, stored once."""
+        return EX.selected_players(self.rosters, self.store.players, self.adjusted,
+                                   self.tids).transform(materialize)
+
+    def write(self, dest: str, year: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Write the league document and the players left out of it.
+
+        Returns the document's header row, its teams and its players.
+        """
+        selected = self.players()
+        sinks.replace_table(EX.rejected_players(selected), dest, "rejected_players")
+        teams = EX.team_records(self.active, self.tids).transform(materialize)
+        players = EX.player_records(selected)
+        header = EX.league_header(teams, players, year)
+        path = f"{dest}/{header.first()['file_name']}"
+        sinks.write_text_document(EX.league_document(teams, players, year), path)
+        return header, teams, players
+
 
 def active_teams(spark: SparkSession, root: str) -> DataFrame:
     """Teams with a selected roster."""
@@ -84,73 +102,45 @@ def clamp_ratings(spark: SparkSession, root: str) -> DataFrame:
     return EX.clamp_ratings_long(chosen)
 
 
-def player_records(spark: SparkSession, root: str) -> DataFrame:
-    """Export records of the selected players."""
-    sel = _Selection(spark, root)
-    return EX.player_records(sel.rosters, sel.store.players, sel.adjusted, sel.tids).drop(
-        "squad", "squad_rank")
+def player_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export records of the selected players that the league file can hold.
+
+    The others (squad without a team, a NULL rating, no birth date) are
+    written to ``{out}/rejected_players.parquet`` with every reason.
+    """
+    selected = _Selection(spark, root).players()
+    sinks.replace_table(EX.rejected_players(selected), output_folder(spark, root, out),
+                        "rejected_players")
+    return EX.player_records(selected).drop("squad", "squad_rank")
 
 
-def league_document(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """One-row header of the league document."""
-    sel = _Selection(spark, root)
-    teams = EX.team_records(sel.active, sel.tids)
-    players = EX.player_records(sel.rosters, sel.store.players, sel.adjusted, sel.tids)
-    return EX.league_header(teams, players, year)
+def league_document(spark: SparkSession, root: str, out: str | None = None,
+                    year: int = DEFAULT_YEAR) -> DataFrame:
+    """Write the league document and return its one-row header."""
+    header, _, _ = _Selection(spark, root).write(output_folder(spark, root, out), year)
+    return header
 
 
 def unexportable_players(spark: SparkSession, root: str) -> DataFrame:
-    """Selected players the league file cannot hold, with the reason.
+    """Selected players the league file cannot hold, with every reason.
 
     The audit a data team runs before exporting: squads that are not teams,
     NULL ratings and missing birth dates among the selected players.
     """
-    return rejected_players(_Selection(spark, root))
-
-
-def rejected_players(sel: "_Selection") -> DataFrame:
-    """Selected players that cannot be exported, with the first reason that applies."""
-    unknown = CK.check_unknown_teams(sel.rosters, sel.store.teams).select(
-        "player_id", F.lit(True).alias("_unknown"))
-    wide = EX.clamp_ratings_wide(sel.adjusted)
-    null_rating = F.greatest(*[F.col(r).isNull().cast("int") for r in model.RATINGS]) == 1
-    rows = (sel.rosters.select("player_id", "squad")
-            .join(unknown, "player_id", "left")
-            .join(wide, "player_id", "left")
-            .join(sel.store.players.select("player_id", "birth_date"), "player_id", "left"))
-    reason = (F.when(F.col("_unknown"), F.lit("squad is not a known team"))
-               .when(null_rating, F.lit("a rating is NULL"))
-               .when(F.col("birth_date").isNull(), F.lit("no birth date")))
-    return (rows.select("player_id", "squad", reason.alias("reason"))
-                .where(F.col("reason").isNotNull()))
+    return EX.rejected_players(_Selection(spark, root).players())
 
 
 def export_league_file(spark: SparkSession, root: str, out: str | None = None,
                        year: int = DEFAULT_YEAR) -> DataFrame:
-    """Write the league JSON document and return its header row with the paths.
+    """Write the league JSON document and return how many players each team has in it.
 
     The document lands in ``{out}/{year-1}-{yy}.json/`` as a single text part.
-    Selected players the file cannot hold — squad not a team in the dimension
-    (no team id), a NULL rating, or no birth date — are written to
-    ``{out}/rejected_players`` with their squad and the reason instead of
-    being dropped silently, and the header counts them.  The strict
-    ``player_records`` job stops on them instead.
+    Selected players the file cannot hold are written to
+    ``{out}/rejected_players.parquet`` with every reason.  A team that this
+    brings below the minimum roster stays in the document and is reported.
     """
-    sel = _Selection(spark, root)
-    dest = output_folder(spark, root, out)
-    rejected = rejected_players(sel).transform(materialize)
-    sinks.replace_table(rejected, dest, "rejected_players")
-    placed = sel.rosters.join(rejected.select("player_id"), "player_id", "left_anti")
-    teams = EX.team_records(sel.active, sel.tids).transform(materialize)
-    players = EX.player_records(placed, sel.store.players, sel.adjusted,
-                                sel.tids).transform(materialize)
-    header = EX.league_header(teams, players, year)
-    name = header.select("file_name").first()["file_name"]
-    path = f"{dest}/{name}"
-    sinks.write_text_document(EX.league_document(teams, players, year), path)
-    n_rejected = rejected.count()
-    return header.withColumns({"rejected_players": F.lit(n_rejected).cast("bigint"),
-                               "path": F.lit(path)})
+    _, teams, players = _Selection(spark, root).write(output_folder(spark, root, out), year)
+    return EX.team_sizes(teams, players)
 
 
 # ---------------------------------------------------------------------------
@@ -207,3 +197,17 @@ UNPIVOT INCLUDE NULLS (value FOR rating IN ({", ".join(f"r_{r} AS {r}" for r in
 CHECK_UNKNOWN_TEAMS_SQL = _TEAMS_SQL + """
 SELECT player_id, squad FROM rosters r
 WHERE NOT EXISTS (SELECT 1 FROM teams t WHERE t.name = r.squad)"""
+
+PLAYER_RECORDS_SQL = _TEAMS_SQL + f"""
+SELECT p.player_id, t.tid, p.name, p.pos, p.height AS hgt,
+       CAST(round_even(COALESCE(p.weight, CAST(2.7 AS DOUBLE) * p.height), 0) AS BIGINT) AS weight,
+       CAST(year(p.birth_date) AS INTEGER) AS born_year,
+       CASE WHEN p.birth_city IS NOT NULL AND p.nationality IS NOT NULL
+            THEN p.birth_city || ', ' || p.nationality
+            ELSE COALESCE(p.birth_city, p.nationality) END AS born_loc,
+       COALESCE(p.college, '') AS college,
+       {{{", ".join(f"'{r}': CAST(least(greatest(round_even(a.r_{r}, 0), 0), 100) AS INTEGER)" for r in model.RATINGS)}}} AS ratings
+FROM rosters r JOIN tids t ON t.name = r.squad
+JOIN players p ON p.player_id = r.player_id
+JOIN adjusted a ON a.player_id = r.player_id
+WHERE p.birth_date IS NOT NULL AND {" AND ".join(f"a.r_{r} IS NOT NULL" for r in model.RATINGS)}"""

@@ -42,7 +42,10 @@ def score_linear(spark: SparkSession, root: str) -> DataFrame:
 def raw_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Raw ratings of every sufficiently played line (lazy, not stored)."""
     s = Store(spark, root)
-    return SC.score_linear(FE.min_exposure(consolidated_features(spark, root)), s.weights())
+    # Copies of a line are equal, so short appearances can go before anything is shuffled.
+    played = s.per36.where(FE.total_minutes() >= model.MIN_TOTAL_MINUTES)
+    features = FE.consolidated_features(played, s.misc, s.advanced, s.players, s.positions)
+    return SC.score_linear(features, s.weights())
 
 
 def rated_lines(spark: SparkSession, root: str) -> DataFrame:

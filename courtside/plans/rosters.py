@@ -10,6 +10,7 @@ from courtside.operators import selection as SE
 from courtside.plans import ratings
 from courtside.plans.ratings import CALIBRATION_CHAIN_SQL, weighted_sql
 from courtside.plans.store import Store
+from courtside.session import materialize
 
 
 def eligible_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +51,37 @@ def national_rosters(spark: SparkSession, root: str) -> DataFrame:
     return SE.select_rosters(_candidates(spark, root))
 
 
+def explain_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Why each player with statistics is or isn't on a national roster.
+
+    ``outcome`` names the first step of the selection that stops the player,
+    in the order in which the jobs apply them.
+    """
+    s = Store(spark, root)
+    lines = (ratings.consolidated_features(spark, root).groupBy("player_id")
+             .agg(F.max("total_minutes").alias("_minutes"), F.lit(True).alias("_lines")))
+    adjusted = ratings.adjusted_ratings(spark, root).transform(materialize)
+    ranked = SE.rank_players(SE.squad_candidates(adjusted, s.players)).select(
+        "player_id", "squad", F.col("squad_rank").cast("int").alias("squad_rank"), "ovr", "squad_size")
+    known = s.players.select("player_id", "pos", F.lit(True).alias("_known"))
+    positions = s.positions.select("pos", F.lit(True).alias("_position"))
+    rows = (s.per36.select("player_id").distinct()
+            .join(known.join(positions, "pos", "left").drop("pos"), "player_id", "left")
+            .join(lines, "player_id", "left")
+            .join(adjusted.select("player_id", F.lit(True).alias("_adjusted")), "player_id", "left")
+            .join(ranked, "player_id", "left"))
+    outcome = (F.when(F.col("_known").isNull(), "unknown player")
+                .when(F.col("_position").isNull(), "unknown position")
+                .when(F.col("_lines").isNull(), "incomplete lines")
+                .when(~F.coalesce(F.col("_minutes") >= model.MIN_TOTAL_MINUTES, F.lit(False)), "too few minutes")
+                .when(F.col("_adjusted").isNull(), "not calibrated")
+                .when(F.col("squad_rank").isNull(), "dual national")
+                .when(F.col("squad_size") < model.ROSTER_MIN, "small squad")
+                .when(F.col("squad_rank") > model.ROSTER_MAX, "outranked")
+                .otherwise("selected"))
+    return rows.select("player_id", outcome.alias("outcome"), "squad", "squad_rank", "ovr")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect); builds on the calibration statement.
 
@@ -84,3 +116,19 @@ SELECT squad, count(*) AS candidates, count_if(tagged) AS tagged,
 FROM ranked GROUP BY squad"""
 NATIONAL_ROSTERS_SQL = (_RANKED_SQL + "\nSELECT squad, squad_rank, player_id, ovr FROM ranked "
                         "WHERE squad_rank <= 12 AND squad_size >= 8")
+EXPLAIN_SELECTION_SQL = _RANKED_SQL + """
+SELECT i.player_id,
+       CASE WHEN i.player_id NOT IN (SELECT player_id FROM players) THEN 'unknown player'
+            WHEN NOT EXISTS (SELECT 1 FROM players pl JOIN position_values v ON v.pos = pl.pos
+                             WHERE pl.player_id = i.player_id) THEN 'unknown position'
+            WHEN i.player_id NOT IN (SELECT player_id FROM features) THEN 'incomplete lines'
+            WHEN i.player_id NOT IN (SELECT player_id FROM features WHERE total_minutes >= 36)
+              THEN 'too few minutes'
+            WHEN i.player_id NOT IN (SELECT player_id FROM adjusted) THEN 'not calibrated'
+            WHEN i.player_id NOT IN (SELECT player_id FROM eligible) THEN 'dual national'
+            WHEN r.squad_size < 8 THEN 'small squad'
+            WHEN r.squad_rank > 12 THEN 'outranked'
+            ELSE 'selected' END AS outcome,
+       r.squad, r.squad_rank, r.ovr
+FROM (SELECT DISTINCT player_id FROM per36_lines) i
+LEFT JOIN ranked r ON r.player_id = i.player_id"""

@@ -4,10 +4,13 @@ import glob
 import json
 import re
 import tempfile
+from collections import Counter
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from courtside import model
+from courtside.operators import export
 from courtside.plans import audit, league, pages, players, rosters
 from courtside.plans.store import Store
 
@@ -77,12 +80,14 @@ def test_unknown_teams_brute_force(spark, data_dir):
 def test_league_file_round_trip(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     out = tempfile.mkdtemp(prefix="league-")
-    header = league.export_league_file(spark, root, out).collect()[0]
-    doc = json.load(open(glob.glob(f"{header.path}/part-*")[0]))
+    sizes = league.export_league_file(spark, root, out).collect()
+    doc = json.load(open(glob.glob(f"{out}/2020-21.json/part-*")[0]))
     assert doc["version"] == 36 and doc["startingSeason"] == 2021
     tids = [t["tid"] for t in doc["teams"]]
     assert tids == list(range(len(tids)))
-    assert len(doc["players"]) == header.n_players
+    held = Counter(p["tid"] for p in doc["players"])
+    assert {(r.tid, r.name, r.players, r.below_minimum) for r in sizes} == {
+        (t["tid"], t["name"], held[t["tid"]], held[t["tid"]] < 8) for t in doc["teams"]}
     assert {p["tid"] for p in doc["players"]} <= set(tids)
     for p in doc["players"]:
         assert len(p["ratings"]) == 1
@@ -92,10 +97,30 @@ def test_league_file_round_trip(spark, data_dir):
     assert doc["gameAttributes"][2]["value"] == len(tids) - 1
     n_selected = rosters.national_rosters(spark, root).count()
     rejected = spark.read.parquet(f"{out}/rejected_players.parquet").count()
-    assert header.rejected_players == rejected
     assert len(doc["players"]) + rejected == n_selected
 
 
+def test_players_left_out_of_the_league_file(spark):
+    """Every reason is named, and a player is either exported or left out."""
+    rosters_ = spark.createDataFrame(
+        [(1, "Spain", 1), (2, None, 1), (3, "Spain", 2), (4, "Atlantis", 1)],
+        "player_id long, squad string, squad_rank int")
+    players_ = spark.createDataFrame(
+        [(1, date(1990, 1, 1)), (2, None), (3, date(1991, 1, 1)), (4, date(1992, 1, 1))],
+        "player_id long, birth_date date").selectExpr(
+        "*", "'A' name", "'C' pos", "80 height", "CAST(NULL AS double) weight",
+        "'Rome' birth_city", "'Spain' nationality", "CAST(NULL AS string) college")
+    adjusted = spark.createDataFrame([(1,), (2,), (3,), (4,)], "player_id long").select(
+        "player_id", *[F.when(F.col("player_id") != 3, F.lit(50.5)).alias(c) for c in model.RATING_COLS])
+    tids = spark.createDataFrame([("Spain", 0)], "name string, tid int")
+    selected = export.selected_players(rosters_, players_, adjusted, tids)
+    assert {r.player_id: r.reason for r in export.rejected_players(selected).collect()} == {
+        2: "squad is not a known team; no birth date", 3: "a rating is NULL",
+        4: "squad is not a known team"}
+    [row] = export.player_records(selected).collect()
+    assert (row.player_id, row.tid, row.weight, row.college, row.ratings.hgt) == (1, 0, 216, "", 50)
+
+
 def test_roster_load_properties(spark, small):
     out = tempfile.mkdtemp(prefix="players-")
     loaded = players.ingest_player_rosters(spark, small, out)

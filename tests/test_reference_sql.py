@@ -34,6 +34,7 @@ CASES = [
     (rosters.min_squad_size, rosters.MIN_SQUAD_SIZE_SQL),
     (rosters.squad_candidate_counts, rosters.SQUAD_CANDIDATE_COUNTS_SQL),
     (rosters.national_rosters, rosters.NATIONAL_ROSTERS_SQL),
+    (rosters.explain_selection, rosters.EXPLAIN_SELECTION_SQL),
     (audit.check_cohort_counts, audit.CHECK_COHORT_COUNTS_SQL),
     (audit.check_row_totals, audit.CHECK_ROW_TOTALS_SQL),
     (audit.check_orphan_stats, audit.CHECK_ORPHAN_STATS_SQL),
@@ -48,6 +49,7 @@ CASES = [
     (league.assign_team_ids, league.ASSIGN_TEAM_IDS_SQL),
     (league.team_records, league.TEAM_RECORDS_SQL),
     (league.clamp_ratings, league.CLAMP_RATINGS_SQL),
+    (league.player_records, league.PLAYER_RECORDS_SQL),
     (players.drop_mismatched_players, players.DROP_MISMATCHED_PLAYERS_SQL),
     (players.merge_territory, players.MERGE_TERRITORY_SQL),
     (players.recode_positions, players.RECODE_POSITIONS_SQL),
@@ -62,6 +64,8 @@ def canon(rows):
     def norm(v):
         if isinstance(v, float):
             return "nan" if math.isnan(v) else round(v, 6) + 0.0
+        if isinstance(v, dict):  # how DuckDB returns a struct
+            return tuple(v.values())
         return v
     return sorted((tuple(norm(x) for x in r) for r in rows),
                   key=lambda r: tuple((x is None, str(x)) for x in r))
