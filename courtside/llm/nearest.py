@@ -24,6 +24,7 @@ BRANCHES, LEAF = 8, 64  # children of a node; sampled vectors that a leaf holds
 CALIBRATION = 200  # queries that are compared with a full scan
 RECALL = 0.97
 FILED = 4_096  # vectors of one leaf that are compared in one go
+ASKED = 16_384  # queries that are compared with them in one go
 
 
 class Tree:
@@ -91,20 +92,20 @@ class Tree:
 def best(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Ids and inner products of each query's k best rows but its own, ties to the smaller id.
 
-    Products are summed component by component, so that equal vectors have equal scores.
+    A matrix product finds the rows that may be among them.  Their products are
+    then summed component by component, so that equal vectors have equal scores.
     """
-    out = []
+    out, longest = [], np.linalg.norm(rows, axis=1).max(initial=0.0)
     for start in range(0, len(queries), 64):
         part = queries[start : start + 64]
-        scores = np.zeros((len(part), len(rows)))
-        for d in range(rows.shape[1]):
-            scores += part[:, d, None] * rows[None, :, d]
-        for line, query in zip(scores, own[start : start + 64]):
+        slack = 1e-12 * np.linalg.norm(part, axis=1) * longest
+        for line, vector, query, less in zip(part @ rows.T, part, own[start : start + 64], slack):
             at = np.flatnonzero(ids != query)
             if len(at) > k:
-                at = at[line[at] >= np.partition(line[at], len(at) - k)[len(at) - k]]
-            at = at[np.lexsort((ids[at], -line[at]))[:k]]
-            out.append((ids[at], line[at]))
+                at = at[line[at] >= np.partition(line[at], len(at) - k)[len(at) - k] - less]
+            scores = np.cumsum(rows[at] * vector, axis=1)[:, -1]
+            first = np.lexsort((ids[at], -scores))[:k]
+            out.append((ids[at[first]], scores[first]))
     return out
 
 
@@ -161,6 +162,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     filed = materialize(vectors.mapInPandas(file, "leaf int, vec_id long, vector array<double>"), "filed-vectors")
     held = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}  # one row per leaf
 
+    columns = ["leaf", "part", "query_id", "vector"]
+
     def walk(frames):
         for frame in frames:
             out = []
@@ -171,7 +174,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
                         break
                     reached += held.get(leaf, 0)
                     out += [(leaf, part, query, vector) for part in range(-(-held.get(leaf, 0) // FILED))]
-            yield pd.DataFrame(out, columns=["leaf", "part", "query_id", "vector"])
+                if len(out) >= FILED:  # a batch of queries visits far more leaves than fit into memory
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(rows):
@@ -184,7 +190,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     parts = spark.createDataFrame([(leaf, -(-n // FILED)) for leaf, n in held.items()], "leaf int, parts int")
     rows = filed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).drop("parts")
     asked = queries.mapInPandas(walk, "leaf int, part int, query_id long, vector array<double>")
-    found = asked.groupBy("leaf", "part").cogroup(rows.groupBy("leaf", "part")).applyInPandas(compare, schema)
+    # Every leaf meets its queries in turns, so that neither side of a group grows with the table.
+    turns = -(-queries.count() // ASKED)
+    asked = asked.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int"))
+    rows = rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    group = ["leaf", "part", "turn"]
+    found = asked.groupBy(*group).cogroup(rows.groupBy(*group)).applyInPandas(compare, schema)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
 
