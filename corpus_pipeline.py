@@ -3,7 +3,7 @@
 Every stage takes all documents that the one before it kept.  Its result is
 written as Parquet and read again, so that a lost executor costs one stage at
 most.  Stages return the columns of the documents; the last one returns the
-encoded texts.
+encoded texts with their place in the mix.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.llm.exact_dedup import drop_equal_texts
 from courtside.llm.jaccard_join import one_of_each_group
-from courtside.llm.mixing import in_mixed_order
+from courtside.llm.mixing import by_mix_slot, with_mix_slot
 from courtside.llm.pieces import default_model, encode_texts
 from courtside.llm.quality import good_documents
 from courtside.session import materialize
@@ -34,13 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Order documents so that every stretch follows the sources' target weights."""
-    return in_mixed_order(docs)
+    """Add mix_slot, by whose order every stretch follows the sources' target weights."""
+    return with_mix_slot(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Turn texts into token ids."""
-    return encode_texts(docs, default_model())
+    """Turn texts into token ids, in the order of the mix; mix_slot stays, as files may be read in any order."""
+    return encode_texts(by_mix_slot(docs), default_model(), keep=("mix_slot",))
 
 
 STAGES = [

@@ -117,10 +117,21 @@ def mix(docs: DataFrame, parts: dict[str, int] | None = None, block_characters:
                     (start + F.col("_slot") < F.lit(min(ends, default=0))).alias("on_target")))
 
 
+def with_mix_slot(docs: DataFrame, parts: dict[str, int] | None = None) -> DataFrame:
+    """All rows with their columns and mix_slot, the slot at which they come in the mix."""
+    own = [c for c in docs.columns if c != "mix_slot"]
+    placed = mix(docs.select(F.struct(*own).alias("_row"), "doc_id", "source", "text"), parts)
+    return placed.select("_row.*", F.col("slot").alias("mix_slot"))
+
+
+def by_mix_slot(docs: DataFrame) -> DataFrame:
+    """Rows with a mix_slot in the order of the mix."""
+    return docs.orderBy("mix_slot", F.xxhash64("doc_id"))
+
+
 def in_mixed_order(docs: DataFrame, parts: dict[str, int] | None = None) -> DataFrame:
-    """All rows with their columns, sorted so that files written from them follow the mix."""
-    placed = mix(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", "text"), parts)
-    return placed.select("_row", "slot", "doc_id").orderBy("slot", F.xxhash64("doc_id")).select("_row.*")
+    """All rows with their columns, in the order of the mix; files read again may come in another order."""
+    return by_mix_slot(with_mix_slot(docs, parts)).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

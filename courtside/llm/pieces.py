@@ -173,14 +173,14 @@ class Pieces:
         return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
-def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode every row's whole text and decode it again.
 
     Returns doc_id, ids, n_ids and restored: whether the decoded ids give the
     text back.  That holds for every text without the character U+2581, which
     the model's format reads as a space.  A NULL text has NULL in all three; an
-    empty one has no ids.  Other columns are ignored, repeated rows are
-    encoded like others.
+    empty one has no ids.  The columns in ``keep`` follow, others are ignored;
+    repeated rows are encoded like others, and rows stay in their order.
     """
     pieces = Pieces.load(model_file)
     shared = docs.sparkSession.sparkContext.broadcast(pieces)  # as large as the model file, whatever the data
@@ -201,12 +201,13 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 none = part["text"].is_null()
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=none)
                 counts = pa.array(np.diff(ends).astype(np.int32), mask=none.to_numpy(zero_copy_only=False))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, counts, pa.array(restored, pa.bool_())],
-                                                 names=["doc_id", "ids", "n_ids", "restored"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, counts, pa.array(restored, pa.bool_()), *(part[c] for c in keep)],
+                                                 names=["doc_id", "ids", "n_ids", "restored", *keep])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, n_ids int, restored boolean")
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select("doc_id", F.col("text").cast("string"), *keep).mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>, n_ids int, restored boolean{kept}")
 
 
 def default_model() -> str:
