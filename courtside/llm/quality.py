@@ -3,7 +3,10 @@
 The model is an interpolated modified Kneser-Ney model over the UTF-8 bytes of
 words, of order ``ORDER``.  It is counted over all trusted documents.  Joins
 of the sharded counts, n-grams with their contexts, give the discounted
-probabilities and the weight left for shorter contexts.  A document is
+probabilities and the weight left for shorter contexts.  Every distinct word
+is scored once by joins with these tables, which stay in Spark.  Tasks hold the
+scores of the most frequent words; those of all others are joined to the
+documents that have them.  A document is
 rejected when its perplexity lies above what nearly all trusted documents of
 its language have.  One trusted document in ``FOLDS`` isn't counted, and these
 set the limits, as text that the model has seen looks better than it is.
@@ -20,14 +23,12 @@ from courtside.llm.ngrams import text_blocks, words
 from courtside.session import materialize
 
 ORDER = 5  # bytes of the longest n-gram; up to 7 fit into a 64-bit key
-MODEL_SIZE = 8_000_000  # n-grams in the broadcast model; beyond it the rarest long ones give way to shorter ones
 FOLDS = 5
 QUANTILE = 0.995  # share of a language's trusted documents that pass
 PRIOR_BYTES = 200  # short texts count as if they had so many more bytes of ordinary text
-KNOWN_WORDS = 2_000_000  # words whose probability a task remembers
+FREQUENT_WORDS = 1_000_000  # words whose scores every task holds; the scores of others are joined
 _SAME = np.arange(256, dtype=np.uint8)
 _GAPS = np.isin(_SAME, [32, *range(9, 14)])
-_8 = np.uint64(8)
 
 
 def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,59 +96,83 @@ def probabilities(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         discount = F.when(F.col("n") == n, by_count).otherwise(discount)
     grams = grams.withColumn("context", F.shiftright("gram", 8))
     contexts = grams.groupBy("n", "context").agg(F.sum("count").alias("total"))
-    kept = grams.orderBy("n", F.desc("count"), "gram").limit(MODEL_SIZE)
-    parts = kept.join(contexts, ["n", "context"]).select("n", "gram", "context", ((F.col("count") - discount) / F.col("total")).alias("part"))
+    parts = materialize(grams.join(contexts, ["n", "context"])
+                        .select("n", "gram", "context", ((F.col("count") - discount) / F.col("total")).alias("part")), "n-gram-parts")
     return parts.select("n", "gram", "part"), parts.groupBy("n", "context").agg((1 - F.sum("part")).alias("rest"))
 
 
-class Model:
-    """Sorted n-gram keys with their values, one pair of tables for each length."""
-
-    def __init__(self, parts, contexts):
-        self.tables = []
-        for n in range(1, ORDER + 1):
-            pair = []
-            for frame, key, value in ((parts, "gram", "part"), (contexts, "context", "rest")):
-                own = frame[frame["n"] == n].sort_values(key)
-                pair.append((own[key].to_numpy(np.int64).view(np.uint64), own[value].to_numpy(np.float64)))
-            self.tables.append(pair)
-        self.known, self.costs = np.zeros(0, np.uint64), np.zeros(0)
-
-    @staticmethod
-    def _look(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
-        own, values = table
-        if not len(own):
-            return np.full(len(keys), missing)
-        at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
-        return np.where(own[at] == keys, values[at], missing)
-
-    def spell(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Minus the log probability of each word."""
-        keys, lengths, word = spelled(data, starts, ends)
-        keys, back = np.unique(keys | (lengths.astype(np.uint64) << np.uint64(56)), return_inverse=True)
-        lengths = keys >> np.uint64(56)
-        chance = np.full(len(keys), 1 / 256)
-        for n, (parts, contexts) in enumerate(self.tables, 1):
-            own = np.flatnonzero(lengths >= n)
-            gram = keys[own] & np.uint64((1 << 8 * n) - 1)
-            chance[own] = self._look(parts, gram, 0.0) + self._look(contexts, gram >> _8, 1.0) * chance[own]
-        return np.bincount(word, weights=-np.log(chance)[back], minlength=len(starts))
-
-    def cost(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Minus the log probability and the number of predicted bytes of each text."""
-        hashes, starts, ends, first = words(data, offsets, _GAPS, _SAME)
-        distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        place = np.searchsorted(self.known, distinct)
-        new = self.known[np.minimum(place, len(self.known) - 1)] != distinct if len(self.known) else np.ones(len(distinct), bool)
-        if new.any():
-            if len(self.known) > KNOWN_WORDS:
-                self.known, self.costs, place, new = self.known[:0], self.costs[:0], np.zeros_like(place), np.ones_like(new)
-            costs = self.spell(data, starts[at[new]], ends[at[new]])
-            self.known, self.costs = np.insert(self.known, place[new], distinct[new]), np.insert(self.costs, place[new], costs)
-            place = np.searchsorted(self.known, distinct)
-        total = np.concatenate([[0.0], np.cumsum(self.costs[place[back]])]) if len(hashes) else np.zeros(1)
-        size = np.concatenate([[0], np.cumsum(ends - starts + 1)])
-        return np.diff(total[first]), np.diff(size[first])
+def distinct_words(docs: DataFrame) -> DataFrame:
+    """(word, letters, times): the hash, the bytes and the number of each word of all texts."""
+
+    def find(batches):
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["text"]):
+                hashes, starts, ends, _ = words(data, offsets, _GAPS, _SAME)
+                own, at, times = np.unique(hashes, return_index=True, return_counts=True)
+                text = data.tobytes()
+                letters = [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(letters, pa.binary()), pa.array(times)], names=["word", "letters", "times"])
+
+    return docs.select("text").mapInArrow(find, "word long, letters binary, times long").groupBy("word").agg(
+        F.min("letters").alias("letters"), F.sum("times").alias("times"))
+
+
+def word_costs(found: DataFrame, parts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(word, times, cost): minus the log probability of each distinct word."""
+
+    def spell(batches):
+        for batch in batches:
+            letters = batch["letters"].cast(pa.large_binary())
+            ends = np.frombuffer(letters.buffers()[1], np.int64)[letters.offset : letters.offset + len(letters) + 1]
+            keys, lengths, word = spelled(np.frombuffer(letters.buffers()[2] or b"", np.uint8), ends[:-1], ends[1:])
+            yield pa.RecordBatch.from_arrays([batch["word"].take(pa.array(word)), batch["times"].take(pa.array(word)), pa.array(lengths.astype(np.int32)),
+                                              pa.array(keys.view(np.int64))], names=["word", "times", "n", "gram"])
+
+    grams = found.mapInArrow(spell, "word long, times long, n int, gram long")
+    needed = materialize(grams.select("n", "gram").distinct().select(F.explode(F.sequence(F.lit(1), "n")).alias("n"), "gram")
+                         .select("n", F.expr("gram & (shiftleft(1L, 8 * n) - 1)").alias("gram")).distinct(), "needed-n-grams")
+    chances = shorter = None
+    for n in range(1, ORDER + 1):
+        level = (needed.where(F.col("n") == n).select("gram", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND((1 << 8 * (n - 1)) - 1).alias("end"))
+                 .join(parts.where(F.col("n") == n).select("gram", "part"), "gram", "left")
+                 .join(contexts.where(F.col("n") == n).select("context", "rest"), "context", "left"))
+        before = F.lit(1 / 256)
+        if shorter is not None:
+            level, before = level.join(shorter.select(F.col("gram").alias("end"), F.col("chance").alias("before")), "end"), F.col("before")
+        chance = F.coalesce("part", F.lit(0.0)) + F.coalesce("rest", F.lit(1.0)) * before
+        shorter = materialize(level.select(F.lit(n).alias("n"), "gram", chance.alias("chance")), "n-gram-chances")
+        chances = shorter if chances is None else chances.union(shorter)
+    return grams.join(chances, ["n", "gram"]).groupBy("word").agg(F.first("times").alias("times"), F.sum(-F.log("chance")).alias("cost"))
+
+
+def text_costs(docs: DataFrame, costs: DataFrame) -> DataFrame:
+    """(doc_id, lang, cost, size) of every row: minus the log probability and the bytes predicted."""
+    frequent = costs.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).select("word", "cost").toArrow()
+    known, values = frequent["word"].to_numpy().view(np.uint64), frequent["cost"].to_numpy()
+    order = np.argsort(known)
+    shared = docs.sparkSession.sparkContext.broadcast((known[order], values[order]))
+
+    def score(batches):
+        known, values = shared.value
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch["text"]):
+                hashes, starts, ends, first = words(data, offsets, _GAPS, _SAME)
+                at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+                held = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+                cost = np.zeros(len(hashes))
+                cost[held] = values[at[held]]
+                total, size = np.concatenate([[0.0], np.cumsum(cost)]), np.concatenate([[0], np.cumsum(ends - starts + 1)])
+                others = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~held)])[first].astype(np.int32)), pa.array(hashes[~held].view(np.int64)))
+                part = batch.slice(row, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], part["lang"], pa.array(np.diff(total[first])), pa.array(np.diff(size[first])), others],
+                                                 names=["row", "doc_id", "lang", "cost", "size", "others"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("lang").cast("string"), "text")
+    scored = materialize(rows.mapInArrow(score, f"row long, doc_id {kind}, lang string, cost double, size long, others array<long>"), "frequent-word-costs")
+    rare = (scored.select("row", F.explode("others").alias("word")).join(costs.select("word", F.col("cost").alias("_cost")), "word")
+            .groupBy("row").agg(F.sum("_cost").alias("_rare")))
+    return scored.join(rare, "row", "left").select("doc_id", "lang", (F.col("cost") + F.coalesce("_rare", F.lit(0.0))).alias("cost"), "size")
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -167,20 +192,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Labels grow with the documents, so they are never broadcast.
     counted = count_ngrams(docs.join(trusted.where("NOT _held").hint("shuffle_hash"), "doc_id", "left_semi"))
     parts, contexts = probabilities(materialize(counted, "trusted-n-grams"))
-    model = docs.sparkSession.sparkContext.broadcast(Model(parts.toPandas(), contexts.toPandas()))
-
-    def score(batches):
-        for batch in batches:
-            costs, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
-            for _, data, offsets in text_blocks(batch["text"]):
-                cost, size = model.value.cost(data, offsets)
-                costs.append(cost)
-                sizes.append(size)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(np.concatenate(costs)), pa.array(np.concatenate(sizes))],
-                                             names=["doc_id", "lang", "cost", "size"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = materialize(docs.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(score, f"doc_id {kind}, lang string, cost double, size long"), "text-costs")
+    costs = materialize(word_costs(materialize(distinct_words(docs), "distinct-words"), parts, contexts), "word-costs")
+    scored = materialize(text_costs(docs, costs), "text-costs")
     known = scored.join(trusted, "doc_id").where("size > 0")
     usual = known.agg((F.sum("cost") / F.sum("size")).alias("_usual"))
     by_language = known.groupBy("lang").agg((F.sum("cost") / F.sum("size")).alias("_own"))
