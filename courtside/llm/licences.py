@@ -39,8 +39,8 @@ def passage_ends(data: np.ndarray, offsets: np.ndarray, paragraphs: bool) -> np.
 class Templates:
     """Bigram sets of the templates in the order of their size."""
 
-    def __init__(self, texts: dict[str, str], similarity: float):
-        sets = sorted(((bigrams(text), name) for name, text in texts.items()), key=lambda x: (len(x[0]), x[1]))
+    def __init__(self, texts: dict[str, str | tuple[str, ...]], similarity: float):
+        sets = sorted(((bigrams(text), name) for name, own in texts.items() for text in ([own] if isinstance(own, str) else own)), key=lambda x: (len(x[0]), x[1]))
         self.sets, self.names = [s for s, _ in sets], [name for _, name in sets]
         self.sizes = np.array([len(s) for s in self.sets])
         self.all = np.unique(np.concatenate(self.sets))
@@ -75,7 +75,7 @@ class Templates:
                     yield text, int(starts[a] - offsets[text]), int(ends[b - 1] - offsets[text]), found[1], found[0]
 
 
-def find_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
+def find_licences(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """Every line or paragraph that is close to a licence template.
 
     Returns doc_id, licence, similarity, and start_byte and end_byte of the
