@@ -59,7 +59,7 @@ def runs(page: str, top: Any, enter: Callable[[str, str, Any], Any]) -> Iterator
             end = re.compile(rf"</{name}\b", re.I).search(page, at)
             at = end.start() if end else len(page)
             continue
-        block = block or name not in INLINE
+        block = block or name not in INLINE | RAW
         if token[1]:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0)
             if depth:
