@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from courtside import model
 from courtside.sources import crawl as CR
-from courtside.sources import html as H
 from courtside.plans.store import Store
 from courtside.session import materialize
 
@@ -21,9 +20,8 @@ class Crawl:
     def __init__(self, spark: SparkSession, root: str, require_complete: bool = False,
                  reuse: bool = False):
         self.raw = Store(spark, root).crawl
-        self.pages = CR.current_pages(self.raw, require_complete)
-        self.urls = self.pages.select("page_id", "url")
-        self.rows = H.table_rows(self.pages)
+        self.urls = CR.latest_fetches(self.raw, require_complete).select("page_id", "url")
+        self.rows = CR.current_rows(self.raw, require_complete)
         if reuse:
             # Parsed once, read by several branches of the job.
             self.urls = self.urls.transform(materialize)
@@ -53,7 +51,7 @@ def extract_tables(spark: SparkSession, root: str) -> DataFrame:
 def roster_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw player rows of the roster pages."""
     c = Crawl(spark, root)
-    return CR.roster_rows(c.rows, c.urls)
+    return CR.roster_rows(c.rows, c.urls).drop("headers")
 
 
 def stat_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -106,19 +104,17 @@ def loaded_flags(manifest: DataFrame, per36: DataFrame) -> DataFrame:
                        F.coalesce("loaded", F.lit(False)).alias("loaded")))
 
 
-def stats_page_counts(rows: DataFrame, urls: DataFrame) -> DataFrame:
-    """Per current statistics page: cohort, family, page, body rows and whether it has a table."""
+def stats_page_counts(lines: DataFrame, urls: DataFrame) -> DataFrame:
+    """Per current statistics page: cohort, family, page and its number of stat rows."""
     base, family, page = CR.stats_page_key(F.col("url"))
     comp, season = CR.cohort_of_stats_url(base)
     pages = (urls.select("page_id", comp.alias("competition"), season.alias("season"),
                          family.alias("family"), page.alias("page"))
                  .where(F.col("family").isNotNull() & F.col("page").isNotNull()))
-    counts = (rows.where(F.col("table_no") == 0).groupBy("page_id")
-                  .agg(F.count("row_no").alias("rows")))
+    counts = lines.groupBy("page_id").agg(F.count("row_no").alias("rows"))
     return (pages.join(counts, "page_id", "left")
                  .select("page_id", "competition", "season", "family", "page",
-                         F.coalesce("rows", F.lit(0)).alias("rows"),
-                         F.col("rows").isNotNull().alias("has_table")))
+                         F.coalesce("rows", F.lit(0)).alias("rows")))
 
 
 def cutoff_pages(counts: DataFrame, page_size: int = model.PAGE_SIZE) -> DataFrame:
@@ -136,7 +132,7 @@ def cutoff_pages(counts: DataFrame, page_size: int = model.PAGE_SIZE) -> DataFra
 def page_cutoff(spark: SparkSession, root: str, page_size: int = model.PAGE_SIZE) -> DataFrame:
     """Kept statistics pages of every cohort with their row counts."""
     c = Crawl(spark, root, reuse=True)
-    kept = cutoff_pages(stats_page_counts(c.rows, c.urls), page_size)
+    kept = cutoff_pages(stats_page_counts(CR.stat_rows(c.rows, c.urls), c.urls), page_size)
     return kept.select("competition", "season", "family", "page",
                        F.col("rows").cast("bigint").alias("rows"))
 
@@ -225,4 +221,4 @@ SELECT page_id, parts[2] AS kind,
        TRY_CAST(regexp_extract(CASE WHEN base <> '' THEN base ELSE path END, '[^/]*$')
                 AS INTEGER) AS season
 FROM s
-WHERE len(parts) >= 2 AND parts[2] IN ('nba', 'dleague', 'national', 'international')"""
+WHERE len(parts) >= 3 AND parts[2] IN ('nba', 'dleague', 'national', 'international')"""

@@ -22,7 +22,8 @@ def _field(name: str) -> Column:
 
 
 def _has(name: str) -> Column:
-    return F.coalesce(F.map_contains_key(F.col("fields"), F.lit(name)), F.lit(False))
+    """The row's table has the column, though the row may be too short for it."""
+    return F.coalesce(F.array_contains("headers", F.lit(name)), F.lit(False))
 
 
 def draft_birth_date() -> Column:

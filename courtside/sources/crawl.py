@@ -36,6 +36,12 @@ def complete_html(html: Column) -> Column:
     return F.coalesce(tail == "</html>", F.lit(False))
 
 
+def usable_fetch(require_complete: bool) -> Column:
+    """The fetch succeeded and has html, which ends in ``</html>`` when ``require_complete``."""
+    ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    return ok & complete_html(F.col("html")) if require_complete else ok
+
+
 def latest_fetches(crawl: DataFrame, require_complete: bool = True) -> DataFrame:
     """One usable fetch per URL: status 200 with html (ending in ``</html>`` when
     ``require_complete``), the latest ``fetched_at``, then the highest page id.
@@ -44,10 +50,7 @@ def latest_fetches(crawl: DataFrame, require_complete: bool = True) -> DataFrame
     aggregated; a ``max_by`` per URL is a partial aggregation, so a URL
     fetched many times never gathers in one task.
     """
-    ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    if require_complete:
-        ok = ok & complete_html(F.col("html"))
-    usable = crawl.where(ok).select("url", "fetched_at", "page_id")
+    usable = crawl.where(usable_fetch(require_complete)).select("url", "fetched_at", "page_id")
     return (usable.groupBy("url")
             .agg(F.max_by(F.struct("page_id", "fetched_at"),
                           F.struct("fetched_at", "page_id")).alias("w"))
@@ -55,10 +58,20 @@ def latest_fetches(crawl: DataFrame, require_complete: bool = True) -> DataFrame
                     F.col("w.fetched_at").alias("fetched_at")))
 
 
-def current_pages(crawl: DataFrame, require_complete: bool = False) -> DataFrame:
-    """The crawl rows of the chosen fetch of each URL (``page_id, url, html``)."""
+def current_rows(crawl: DataFrame, require_complete: bool = False,
+                 sources: DataFrame | None = None) -> DataFrame:
+    """Table rows of the chosen fetch of each URL.
+
+    Usable fetches are parsed where they are read, and the few superseded ones
+    are dropped from the parsed rows, so that no HTML is shuffled.  With
+    ``sources`` (a stored, small table of statistics base URLs) only their pages are parsed.
+    """
+    usable = H.spread(crawl).where(usable_fetch(require_complete))
+    if sources is not None:
+        usable = usable.withColumn("base", stats_page_key(F.col("url"))[0]).join(
+            sources.select("base"), "base", "left_semi")
     chosen = latest_fetches(crawl, require_complete).select("page_id")
-    return crawl.join(chosen, "page_id", "left_semi").select("page_id", "url", "html")
+    return H.table_rows(usable).join(chosen, "page_id", "left_semi")
 
 
 def tag_competition(pages: DataFrame) -> DataFrame:
@@ -74,7 +87,8 @@ def tag_competition(pages: DataFrame) -> DataFrame:
     competition = (F.when(kind == "nba", F.lit("NBA"))
                    .when(kind == "dleague", F.lit("DLeague"))
                    .otherwise(_segment(url, 4)))
-    return (pages.where(kind.isin("nba", "dleague", "national", "international"))
+    return (pages.where(kind.isin("nba", "dleague", "national", "international")
+                        & _segment(url, 2).isNotNull())
                  .select("page_id", kind.alias("kind"), competition.alias("competition"),
                          season_text.try_cast("int").alias("season")))
 
@@ -96,25 +110,24 @@ def extract_options(crawl: DataFrame, labels: tuple[str, ...] = H.NAV_LABELS,
     """
     # A page without a label element has no options; the test runs in the
     # JVM so such pages never cross into Python.
-    pages = current_pages(crawl).where(F.col("html").rlike("(?i)<label"))
+    pages = H.spread(crawl).where(usable_fetch(False) & F.col("html").rlike("(?i)<label"))
     if navigation_only:
         pages = pages.where(~stats_page(F.col("url")))
     opts = H.options(pages, labels)
-    return (opts.join(pages.select("page_id", "url"), "page_id")
+    return (opts.join(latest_fetches(crawl, require_complete=False), "page_id")
                 .select("page_id", "url", "label", "option_no", "text", "value"))
 
 
 def extract_tables(crawl: DataFrame) -> DataFrame:
     """Every body cell of every table on the current pages, scoreboards skipped."""
-    rows = H.table_rows(current_pages(crawl))
-    return cells_of(rows)
+    return cells_of(current_rows(crawl))
 
 
 def cells_of(rows: DataFrame) -> DataFrame:
     """Explode table-row records into one row per cell (no shuffle)."""
     z = rows.select("page_id", "table_no", "table_class", "row_no",
                     F.posexplode(F.arrays_zip(
-                        F.col("headers").alias("header"), F.col("texts").alias("text"),
+                        F.slice("headers", 1, F.size("texts")).alias("header"), F.col("texts").alias("text"),
                         F.col("links").alias("links"))).alias("col_no", "c"))
     return z.select("page_id", "table_no", "table_class", "row_no",
                     F.col("col_no").cast("int").alias("col_no"),
@@ -158,7 +171,8 @@ def roster_rows(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """One raw player row per body row of the tablesaw tables on roster pages.
 
     ``rows`` are table-row records; ``pages`` gives ``page_id, url``.  Rows
-    without a player link are rejected.
+    without a player link are rejected.  ``headers`` are those of the whole
+    table, ``fields`` those that the row has a cell for.
     """
     rp = pages.where(roster_page(F.col("url"))).select("page_id")
     r = rows.join(rp, "page_id", "left_semi").where(
@@ -170,7 +184,7 @@ def roster_rows(rows: DataFrame, pages: DataFrame) -> DataFrame:
         _first_link(F.col("links"), "/ncaa")["text"].alias("college"),
         _first_link(F.col("links"), "/nationality/", 0)["text"].alias("nationality"),
         _first_link(F.col("links"), "/nationality/", 1)["text"].alias("nationality2"),
-        fields_map(F.col("headers"), F.col("texts")).alias("fields"))
+        fields_map(F.col("headers"), F.col("texts")).alias("fields"), "headers")
         .where(F.col("player_id").isNotNull()))
 
 

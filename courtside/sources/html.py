@@ -86,7 +86,7 @@ class _PageParser(HTMLParser):
     # -- element bookkeeping -------------------------------------------------
     def handle_starttag(self, tag, attrs):
         skipped = False
-        if attrs and self.skip_class:
+        if attrs and self.skip_class and tag not in _VOID:
             for name, value in attrs:
                 if name == "class" and value and self.skip_class in value.split():
                     self.skip_depth += 1
@@ -239,7 +239,7 @@ class _PageParser(HTMLParser):
         self.rows.append({
             "page_id": self.page_id, "table_no": t["no"], "table_class": t["class"],
             "row_no": t["body_rows"],
-            "headers": [heads[i] if i < len(heads) else None for i in range(len(cells))],
+            "headers": [*heads, *[None] * (len(cells) - len(heads))],  # also those beyond a short row
             "texts": [c["text"] for c in cells],
             "links": [c["links"] for c in cells],
         })
@@ -302,10 +302,15 @@ def _batches(rows: list[dict], schema: pa.Schema, size: int = 2048) -> Iterator[
         yield pa.RecordBatch.from_pylist(rows[i:i + size], schema=schema)
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages evenly over tasks before the CPU-bound parse, however the crawl is stored."""
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(n, "page_id")
+def spread(crawl: DataFrame) -> DataFrame:
+    """Spread a crawl table over the task slots if its scan has fewer partitions.
+
+    Parsing is bound by the CPU, so a crawl in one small file would keep one
+    task busy.  A larger one stays where it is: its pages are parsed in the
+    scan's tasks, and no HTML is shuffled.
+    """
+    slots = crawl.sparkSession.sparkContext.defaultParallelism
+    return crawl if crawl.rdd.getNumPartitions() >= slots else crawl.repartition(slots, "page_id")
 
 
 def table_rows(pages: DataFrame, skip_class: str | None = SKIP_CLASS) -> DataFrame:
@@ -328,7 +333,7 @@ def table_rows(pages: DataFrame, skip_class: str | None = SKIP_CLASS) -> DataFra
                     out = []
             yield from _batches(out, schema)
 
-    return spread(pages.select("page_id", "html")).mapInArrow(run, TABLE_ROWS)
+    return pages.select("page_id", "html").mapInArrow(run, TABLE_ROWS)
 
 
 def options(pages: DataFrame, labels: tuple[str, ...] = NAV_LABELS) -> DataFrame:
@@ -344,4 +349,4 @@ def options(pages: DataFrame, labels: tuple[str, ...] = NAV_LABELS) -> DataFrame
                 out.extend(parse_page(pid, doc, labels, None)[1])
             yield from _batches(out, schema)
 
-    return spread(pages.select("page_id", "html")).mapInArrow(run, OPTIONS)
+    return pages.select("page_id", "html").mapInArrow(run, OPTIONS)

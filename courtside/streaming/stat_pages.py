@@ -76,7 +76,7 @@ class StatPageStream:
         parts = ["competition", "season", "batch_id"]
         meta = pages.select("page_id", "url", "fetched_at", "usable", "competition", "season", bid)
         sinks.append_partitions(meta, self._path("staged_meta"), parts)
-        good = pages.where("usable")
+        good = H.spread(pages).where("usable")
         stats = good.where(CR.stats_page(F.col("url")))
         rows = (H.table_rows(stats)
                 .join(stats.select("page_id", "competition", "season"), "page_id")

@@ -3,6 +3,7 @@
 
 from courtside.plans import pages as PG
 from courtside.sources import crawl as CR
+from courtside.sources.html import table_rows
 
 H = "https://hoopsdata.example.net"
 
@@ -90,3 +91,20 @@ def test_loaded_flags_check_only_per36(spark):
     per36 = spark.createDataFrame([("NBA", 2019)], "competition string, season int")
     got = {r.source_rank: r.loaded for r in PG.loaded_flags(manifest, per36).collect()}
     assert got == {2: True, 3: False}
+
+
+def test_bare_site_section_is_not_a_source(spark):
+    urls = [(1, "https://h.example/nba"), (2, "https://h.example/nba/players/2020")]
+    tagged = CR.tag_competition(spark.createDataFrame(urls, "page_id long, url string"))
+    assert [tuple(r) for r in tagged.collect()] == [(2, "nba", "NBA", 2020)]
+
+
+def test_cutoff_counts_rows_with_ids(spark):
+    """A body row without a player link is no line, so the first page is already short."""
+    def page(ids):
+        rows = "".join(f'<tr><td>{i}</td><td><a href="/player/x/Summary/{i}">x</a></td></tr>' for i in ids)
+        return f'<table class="tablesaw"><tr><th>#</th><th>Player</th></tr>{rows}<tr><td>Total</td><td>-</td></tr></table>'
+    docs = [(n, f"https://h.example/nba/stats/2020/Per_36/All/player/All/asc/{n}", page(ids)) for n, ids in ((1, [1, 2]), (2, [3]))]
+    pages = spark.createDataFrame(docs, "page_id long, url string, html string")
+    kept = PG.cutoff_pages(PG.stats_page_counts(CR.stat_rows(table_rows(pages), pages), pages), page_size=3)
+    assert [(r["page"], r["rows"]) for r in kept.collect()] == [(1, 2)]

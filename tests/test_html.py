@@ -7,6 +7,7 @@ import html as htmllib
 
 from pyspark.sql import functions as F
 
+from courtside.plans import players as PL
 from courtside.sources import crawl as CR
 from courtside.sources import html as H
 
@@ -115,3 +116,20 @@ def test_latest_fetch_choice(spark):
     assert got == {"u": 1, "v": 5}
     loose = {r.url: r.page_id for r in CR.latest_fetches(crawl, require_complete=False).collect()}
     assert loose == {"u": 3, "v": 5}
+
+
+def test_void_element_does_not_hide_later_tables():
+    page = '<img class="scoreboard"><input class="scoreboard"/>' + render(ROWS)
+    rows, _ = H.parse_page(1, page)
+    assert [r["texts"][0] for r in rows] == ["1", "2", "3"]
+
+
+def test_short_row_knows_its_tables_columns(spark):
+    """Age has a column but no cell in this row, so the valid Birth Date beside it doesn't count."""
+    page = ('<table class="tablesaw"><tr><th>Player</th><th>Birth Date</th><th>Age</th></tr>'
+            '<tr><td><a href="/player/a/Summary/5">A</a></td><td>Mar 5, 1990</td></tr></table>')
+    pages = pages_df(spark, [(1, "https://h.example/nba/players/2020", page)])
+    rows = CR.roster_rows(H.table_rows(pages), pages)
+    assert rows.select("player_id", PL.resolved_birth_date(2021)).collect() == [(5, None)]
+    assert rows.first()["fields"] == {"Player": "A", "Birth Date": "Mar 5, 1990"}
+    assert CR.cells_of(H.table_rows(pages)).count() == 2

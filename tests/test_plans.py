@@ -1,6 +1,6 @@
 """Plan shapes: pruning and pushdown reach the scan; no Python in the rating chain."""
 
-from courtside.plans import audit, ratings, rosters
+from courtside.plans import audit, pages, players, ratings, rosters
 
 
 def executed(df):
@@ -28,3 +28,14 @@ def test_cohort_audit_reads_only_cohort_columns(spark, small):
     plan = executed(audit.check_cohort_counts(spark, small))
     assert "ReadSchema: struct<competition:string,season:int>" in plan
     assert "player_id" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_no_html_is_shuffled(spark, small, tmp_path):
+    """With a crawl in many files, pages are parsed where they are read."""
+    spark.read.parquet(f"{small}/crawl_pages.parquet").repartition(16).write.parquet(f"{tmp_path}/crawl_pages.parquet")
+    for job in (pages.extract_tables, pages.extract_options, pages.stat_rows, players.roster_rows):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        nodes = plan.split("\n\n")
+        moved = [n for n in nodes if "Exchange" in n.split("\n")[0] and "html#" in n]
+        assert any("html#" in n for n in nodes) and not moved
