@@ -36,9 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, purpose: str, root: str | None = None) -> str:
+    """A new folder, under the checkpoint root unless told, for one run of one job."""
+    return f"{(root or checkpoint_root(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -64,12 +64,14 @@ def current_rows(crawl: DataFrame, require_complete: bool = False,
 
     Usable fetches are parsed where they are read, and the few superseded ones
     are dropped from the parsed rows, so that no HTML is shuffled.  With
-    ``sources`` (a stored, small table of statistics base URLs) only their pages are parsed.
+    ``sources`` (a stored, small table with the ``base`` of statistics URLs, or
+    with whole ``url``s) only their pages are parsed.
     """
     usable = H.spread(crawl).where(usable_fetch(require_complete))
     if sources is not None:
+        key = "base" if "base" in sources.columns else "url"
         usable = usable.withColumn("base", stats_page_key(F.col("url"))[0]).join(
-            sources.select("base"), "base", "left_semi")
+            sources.select(key), key, "left_semi")
     chosen = latest_fetches(crawl, require_complete).select("page_id")
     return H.table_rows(usable).join(chosen, "page_id", "left_semi")
 
