@@ -33,17 +33,17 @@ def assign_team_ids(active: DataFrame) -> DataFrame:
     return numbered.select("name", (F.col("_n") - 1).cast("int").alias("tid"))
 
 
-def team_records(active: DataFrame, tids: DataFrame) -> DataFrame:
-    """The 8-field team record of each active team."""
-    return (tids.join(active, "name")
-                .select("tid", F.lit(0).alias("cid"), F.lit(0).alias("did"),
+def team_records(active: DataFrame, tids: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The 8-field team record of each active team; of each league file, when ``by`` names its keys."""
+    return (tids.join(active, [*by, "name"])
+                .select(*by, "tid", F.lit(0).alias("cid"), F.lit(0).alias("did"),
                         F.col("iso3").alias("region"), "name", F.col("iso3").alias("abbrev"),
                         S.flag_url("iso2").alias("img_url"), F.lit(10).alias("pop")))
 
 
-def clamp_ratings_wide(adjusted: DataFrame) -> DataFrame:
+def clamp_ratings_wide(adjusted: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Adjusted ratings rounded half to even and clamped to 0..100, one column each."""
-    return adjusted.select("player_id", *[S.clamp_rating("r_" + r).alias(r)
+    return adjusted.select(*by, "player_id", *[S.clamp_rating("r_" + r).alias(r)
                                           for r in model.RATINGS])
 
 
@@ -55,33 +55,33 @@ def clamp_ratings_long(adjusted: DataFrame) -> DataFrame:
 
 
 def selected_players(rosters: DataFrame, players: DataFrame, adjusted: DataFrame,
-                     tids: DataFrame) -> DataFrame:
+                     tids: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every selected player with team id, ratings and biography, and every
     reason (``reason``, parted by ``; ``) why the league file can't hold them.
 
     ``reason`` is NULL for players that the file can hold.  The team id table
     has one row per active team; the planner broadcasts it by its size.
     """
-    t = tids.select(F.col("name").alias("_team"), "tid")
+    t = tids.select(*by, F.col("name").alias("squad"), "tid")
     null_rating = F.greatest(*[F.col(r).isNull().cast("int") for r in model.RATINGS]) == 1
     reasons = F.concat_ws(
         "; ",
         F.when(F.col("tid").isNull(), F.lit("squad is not a known team")),
         F.when(null_rating, F.lit("a rating is NULL")),
         F.when(F.col("birth_date").isNull(), F.lit("no birth date")))
-    return (rosters.select("player_id", "squad", "squad_rank")
+    return (rosters.select(*by, "player_id", "squad", "squad_rank")
                    .join(players.select("player_id", "name", "pos", "height", "weight",
                                         "birth_date", "birth_city", "nationality", "college"),
                          "player_id", "left")
-                   .join(clamp_ratings_wide(adjusted), "player_id", "left")
-                   .join(t, F.col("squad") == F.col("_team"), "left")
+                   .join(clamp_ratings_wide(adjusted, by), [*by, "player_id"], "left")
+                   .join(t, [*by, "squad"], "left")
                    .withColumn("reason", F.nullif(reasons, F.lit(""))))
 
 
-def player_records(selected: DataFrame) -> DataFrame:
+def player_records(selected: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One export record per selected player that the league file can hold."""
     return selected.where(F.col("reason").isNull()).select(
-        "player_id", F.col("tid").cast("int").alias("tid"), "name", "pos",
+        *by, "player_id", F.col("tid").cast("int").alias("tid"), "name", "pos",
         F.col("height").cast("int").alias("hgt"),
         F.bround(S.impute_weight("weight", "height"), 0).cast("bigint").alias("weight"),
         F.year("birth_date").cast("int").alias("born_year"),
@@ -143,24 +143,25 @@ def league_header(teams: DataFrame, players: DataFrame, year: int) -> DataFrame:
         F.concat(label, F.lit(".json")).alias("file_name"))
 
 
-def league_document(teams: DataFrame, players: DataFrame, year: int) -> DataFrame:
-    """The whole league file as one JSON text row.
+def league_document(teams: DataFrame, players: DataFrame, year: int | Column,
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """The whole league file as one JSON text row; one for each value of the columns ``by``.
 
     Players are ordered by squad (then rank) and teams by ``tid``; both lists
     are bounded by the selection.  ``to_json`` writes NULL fields explicitly.
     """
-    team_list = teams.agg(F.array_sort(F.collect_list(F.struct(
+    team_list = teams.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(
         "tid", "cid", "did", "region", "name", "abbrev",
         F.col("img_url").alias("imgURL"), "pop"))).alias("teams"))
-    player_list = players.agg(F.array_sort(F.collect_list(F.struct(
+    player_list = players.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(
         F.col("squad").alias("_squad"), F.col("squad_rank").alias("_rank"),
         F.struct("tid", "name", F.array("ratings").alias("ratings"), "pos", "hgt", "weight",
                  F.struct(F.col("born_year").alias("year"), F.col("born_loc").alias("loc")
                           ).alias("born"),
                  "college").alias("p")))).alias("_players"))
-    doc = team_list.crossJoin(player_list).select(
-        F.lit(LEAGUE_VERSION).alias("version"), F.lit(year).alias("startingSeason"),
-        F.transform("_players", lambda x: x["p"]).alias("players"), "teams",
+    both = team_list.join(player_list, [*by], "left") if by else team_list.crossJoin(player_list)
+    doc = both.select(*by, F.lit(LEAGUE_VERSION).alias("version"), F.lit(year).alias("startingSeason"),
+        F.transform(F.coalesce("_players", F.array()), lambda x: x["p"]).alias("players"), "teams",
         league_settings(F.size("teams")).alias("gameAttributes"))
-    return doc.select(F.to_json(F.struct(*doc.columns),
+    return doc.select(*by, F.to_json(F.struct(*[c for c in doc.columns if c not in by]),
                                 {"ignoreNullFields": "false", "pretty": "true"}).alias("value"))

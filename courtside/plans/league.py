@@ -47,13 +47,13 @@ def colleges_or_blank(spark: SparkSession, root: str) -> DataFrame:
         "player_id", S.college_or_blank("college").alias("college"))
 
 
-class _Selection:
+class Selection:
     """Adjusted ratings and rosters computed once for the export records."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, raw: DataFrame | None = None):
         s = Store(spark, root)
         self.store = s
-        self.adjusted = ratings.adjusted_ratings(spark, root).transform(materialize)
+        self.adjusted = ratings.adjusted_ratings(spark, root, raw).transform(materialize)
         cands = SE.squad_candidates(self.adjusted, s.players)
         self.rosters = SE.select_rosters(cands).transform(materialize)
         self.active = EX.active_teams(s.teams, self.rosters)
@@ -81,23 +81,23 @@ class _Selection:
 
 def active_teams(spark: SparkSession, root: str) -> DataFrame:
     """Teams with a selected roster."""
-    return _Selection(spark, root).active
+    return Selection(spark, root).active
 
 
 def assign_team_ids(spark: SparkSession, root: str) -> DataFrame:
     """Team ids of the active teams."""
-    return _Selection(spark, root).tids
+    return Selection(spark, root).tids
 
 
 def team_records(spark: SparkSession, root: str) -> DataFrame:
     """Team records of the league file."""
-    sel = _Selection(spark, root)
+    sel = Selection(spark, root)
     return EX.team_records(sel.active, sel.tids)
 
 
 def clamp_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Rounded and clamped ratings of every selected player."""
-    sel = _Selection(spark, root)
+    sel = Selection(spark, root)
     chosen = sel.adjusted.join(sel.rosters.select("player_id"), "player_id", "left_semi")
     return EX.clamp_ratings_long(chosen)
 
@@ -108,7 +108,7 @@ def player_records(spark: SparkSession, root: str, out: str | None = None) -> Da
     The others (squad without a team, a NULL rating, no birth date) are
     written to ``{out}/rejected_players.parquet`` with every reason.
     """
-    selected = _Selection(spark, root).players()
+    selected = Selection(spark, root).players()
     sinks.replace_table(EX.rejected_players(selected), output_folder(spark, root, out),
                         "rejected_players")
     return EX.player_records(selected).drop("squad", "squad_rank")
@@ -117,7 +117,7 @@ def player_records(spark: SparkSession, root: str, out: str | None = None) -> Da
 def league_document(spark: SparkSession, root: str, out: str | None = None,
                     year: int = DEFAULT_YEAR) -> DataFrame:
     """Write the league document and return its one-row header."""
-    header, _, _ = _Selection(spark, root).write(output_folder(spark, root, out), year)
+    header, _, _ = Selection(spark, root).write(output_folder(spark, root, out), year)
     return header
 
 
@@ -127,7 +127,7 @@ def unexportable_players(spark: SparkSession, root: str) -> DataFrame:
     The audit a data team runs before exporting: squads that are not teams,
     NULL ratings and missing birth dates among the selected players.
     """
-    return EX.rejected_players(_Selection(spark, root).players())
+    return EX.rejected_players(Selection(spark, root).players())
 
 
 def export_league_file(spark: SparkSession, root: str, out: str | None = None,
@@ -139,7 +139,7 @@ def export_league_file(spark: SparkSession, root: str, out: str | None = None,
     ``{out}/rejected_players.parquet`` with every reason.  A team that this
     brings below the minimum roster stays in the document and is reported.
     """
-    _, teams, players = _Selection(spark, root).write(output_folder(spark, root, out), year)
+    _, teams, players = Selection(spark, root).write(output_folder(spark, root, out), year)
     return EX.team_sizes(teams, players)
 
 

@@ -106,16 +106,16 @@ def bridge_calibration(spark: SparkSession, root: str) -> DataFrame:
             .select("competition", "season", "slope", "intercept"))
 
 
-def apply_calibration(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrated ratings of every line whose cohort has a fit."""
-    raw = rated_lines(spark, root)
+def apply_calibration(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
+    """Calibrated ratings of every line whose cohort has a fit, from stored raw ratings if given."""
+    raw = rated_lines(spark, root) if raw is None else raw
     fits = C.calibration_fits(SC.overall_scores(raw), Store(spark, root).per36)
     return C.apply_calibration(raw, fits)
 
 
-def adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+def adjusted_ratings(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
     """Each player's mean calibrated ratings."""
-    return C.average_ratings(apply_calibration(spark, root))
+    return C.average_ratings(apply_calibration(spark, root, raw))
 
 
 def selection_scores(spark: SparkSession, root: str) -> DataFrame:
