@@ -17,8 +17,8 @@ from courtside import model
 from courtside.operators import cleaning as CL
 from courtside.plans.pages import DEFAULT_YEAR
 from courtside.plans.players import conform_players
-from courtside.plans.store import WHOLE, Store, open_home, output_folder
-from courtside.session import materialize
+from courtside.plans.store import WHOLE, Store, open_home
+from courtside.session import materialize, run_folder
 from courtside.sources import crawl as CR
 
 PLACE = ["source_rank", "table_no"]  # a table's turn
@@ -125,5 +125,5 @@ def settled_players(spark: SparkSession, root: str, out: str | None = None, year
 
     The table is stored in the home ``out``, by default a new one.
     """
-    home = open_home(spark, root, out or f"{output_folder(spark, root, None)}/players-{year}")
+    home = open_home(spark, root, out or run_folder(spark, "players"))
     return load_players(home, year).players
