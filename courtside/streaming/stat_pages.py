@@ -47,9 +47,7 @@ class StatPageStream:
     def __init__(self, spark: SparkSession, store_root: str, out: str,
                  year: int = PG.DEFAULT_YEAR):
         self.spark, self.out, self.year = spark, out.rstrip("/"), year
-        # The store is read as it was when the stream started.
-        stored = Store(spark, store_root).per36.select(*model.COHORT).distinct()
-        self.stored = stored.transform(materialize)
+        self.stored = self._starting_cohorts(store_root)
 
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -57,6 +55,14 @@ class StatPageStream:
     def _read(self, name: str, schema: str) -> DataFrame:
         return IG.read_if_present(self.spark, self._path(name), schema)
 
+    def _starting_cohorts(self, store_root: str) -> DataFrame:
+        """Cohorts stored when the stream first started, kept with its progress for restarts."""
+        name, schema = "starting_cohorts", "competition string, season int"
+        if not self._read(name, schema).inputFiles():
+            cohorts = Store(self.spark, store_root).per36.select(*model.COHORT).distinct()
+            cohorts.coalesce(1).write.mode("overwrite").parquet(self._path(name))  # one file, so whole or absent
+        return self._read(name, schema)
+
     def stage(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple] | None, bool]:
         """Parse the batch's pages once and stage the results.
 
@@ -93,11 +99,13 @@ class StatPageStream:
         navigation = opts.limit(1).count() > 0
         return (None if len(touched) > MAX_PRUNED_COHORTS else touched), navigation
 
-    def emit(self, batch_id: int, touched: list[tuple] | None) -> None:
+    def emit(self, batch_id: int, touched: list[tuple] | None, drained: bool = False) -> None:
         """Append the lines of cohorts that became complete with this batch.
 
         ``touched`` limits the work to the cohorts whose pages arrived in this
-        batch; ``None`` (new navigation arrived) assesses every source.
+        batch; ``None`` (new navigation arrived) assesses every source.  Which
+        world event is a source shows only when the navigation of all events is
+        there, so until then, or until the stream is ``drained``, none is emitted.
         """
         cohort_filter = F.lit(True)
         if touched is not None:
@@ -120,8 +128,13 @@ class StatPageStream:
                 .join(urls, "page_id").select("page_id", "url", "label", "option_no", "text",
                                               "value"))
         manifest = CR.source_manifest(opts, self.year)
-        emitted = self._emitted_before(batch_id)
-        sources = (IG.run_sources(manifest)
+        # What a drained stream adds has a negative id, which no batch gets.
+        own_id = -batch_id - 2 if drained else batch_id
+        emitted = self._emitted_before(own_id)
+        sources = IG.run_sources(manifest)
+        if not drained and self._known_events(opts) < len(CR.WORLD_EVENTS):
+            sources = sources.where(~F.col("competition").isin(*CR.WORLD_EVENTS))
+        sources = (sources
                    .join(self.stored, model.COHORT, "left_anti")
                    .join(emitted, model.COHORT, "left_anti")
                    .where(cohort_filter))
@@ -139,14 +152,27 @@ class StatPageStream:
         lines = PG.cohort_stat_rows(rows, src_urls).join(ready, model.COHORT)
         lines = lines.where(F.col("page") <= F.col("last_page")).drop("last_page")
         conformed = PG.conform_stats(PG.first_line_per_key(lines)).transform(materialize)
-        bid = F.lit(batch_id).cast("long").alias("batch_id")
+        bid = F.lit(own_id).cast("long").alias("batch_id")
         for family in ("Misc_Stats", "Advanced_Stats", "Per_36"):
             df = PG.conform_family(conformed, family).withColumn("batch_id", bid)
             sinks.append_partitions(df, self._path(model.FAMILY_TABLES[family]), ["batch_id"])
 
     def _emitted_before(self, batch_id: int) -> DataFrame:
         per36 = self._read("per36_lines", "competition string, season int, batch_id long")
-        return (per36.where(F.col("batch_id") < batch_id).select(*model.COHORT).distinct())
+        before = F.col("batch_id") < batch_id if batch_id >= 0 else F.col("batch_id") != batch_id
+        return per36.where(before).select(*model.COHORT).distinct()
+
+    @staticmethod
+    def _known_events(options: DataFrame) -> int:
+        """World events whose navigation has arrived."""
+        seen = [F.bool_or(F.col("url").contains(f"/{event}/")).alias(event) for event in CR.WORLD_EVENTS]
+        return sum(bool(known) for known in options.where("label = 'Year:'").agg(*seen).first())
+
+    def finish(self) -> None:
+        """Emit what waited for navigation that isn't in the crawl; call it once all pages have arrived."""
+        last = self._read("staged_meta", META_SCHEMA).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.emit(last, None, drained=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched, navigation = self.stage(batch, batch_id)
@@ -205,4 +231,5 @@ def stream_stat_pages(spark: SparkSession, root: str, out: str | None = None,
     query, job = (start(spark, root, root, out, year, glob="crawl_pages.parquet") if one_file
                   else start(spark, table, root, out, year))
     query.awaitTermination()
+    job.finish()
     return job.lines()

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from courtside.plans import ingest
+from courtside.plans.store import WHOLE, open_home
 from courtside.streaming import stat_pages
 
 
@@ -77,3 +78,20 @@ def test_quarantine_preview_matches_the_load(spark, small):
                .select("competition", "season", "reason").collect()}
     preview = {tuple(r) for r in ingest.quarantined_cohorts(spark, small).collect()}
     assert written == preview
+
+
+def test_stream_waits_for_all_events_and_keeps_its_starting_store(spark, small, tmp_path):
+    """One event's pages come first; the stream restarts on a store that has changed."""
+    batch = ingest.ingest_stat_pages(spark, small)
+    crawl = spark.read.parquet(f"{small}/crawl_pages.parquet")
+    early = F.col("url").contains("Olympic-Games")
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    crawl.where(early).coalesce(1).write.parquet(str(landing / "a"))
+    stat_pages.start(spark, f"{landing}/*", small, out)[0].awaitTermination()
+    crawl.where(~early).coalesce(1).write.parquet(str(landing / "b"))
+    home = open_home(spark, small, str(tmp_path / "changed"))
+    home.change({"per36_lines": (WHOLE, home.per36.limit(0))})
+    query, job = stat_pages.start(spark, f"{landing}/*", home.root, out)
+    query.awaitTermination()
+    got = job.lines()
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0

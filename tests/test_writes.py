@@ -3,7 +3,11 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from courtside.plans import league, players, ratings
+from courtside.sources import sinks
 
 
 def test_raw_ratings_are_replaced_not_appended(spark, small):
@@ -26,3 +30,13 @@ def test_repairs_and_dimensions_write_beside_the_input(spark, small):
                                        "team.parquet"]
     assert teams.count() == teams.select("name").distinct().count()
     assert positions.count() == positions.select("pos").distinct().count()
+
+
+def test_failed_replacement_keeps_the_old_table(spark, tmp_path):
+    sinks.replace_table(spark.range(5), str(tmp_path), "t")
+    with pytest.raises(Exception, match="stopped"):
+        sinks.replace_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")),
+                            str(tmp_path), "t")
+    assert spark.read.parquet(f"{tmp_path}/t.parquet").count() == 5
+    # The new version may be made from the old one.
+    assert sinks.replace_table(spark.read.parquet(f"{tmp_path}/t.parquet").where("id > 1"), str(tmp_path), "t").count() == 3
