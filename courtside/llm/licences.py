@@ -1,7 +1,7 @@
 """Find licence texts in documents by their word bigrams.
 
-Lines and paragraphs are compared with licence templates after normalising
-both to lower-case letters and digits.  The measure is the Dice coefficient of
+Lines, paragraphs, and sentences within lines are compared with licence
+templates after normalising both to lower-case letters and digits.  The measure is the Dice coefficient of
 the two sets of word bigrams.  It bounds how far the sizes may differ, so a
 passage only meets templates of about its own size.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.licence_texts import TEMPLATES
-from courtside.llm.ngrams import ngrams, text_blocks, words
+from courtside.llm.ngrams import mix, ngrams, text_blocks, words
 
 SIMILARITY = 0.8
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -28,14 +28,23 @@ def bigrams(text: str) -> np.ndarray:
     return np.unique(ngrams(words(data, np.array([0, len(data)]), _GAPS, _LETTERS)[0], 2))
 
 
-def passage_ends(data: np.ndarray, offsets: np.ndarray, paragraphs: bool) -> np.ndarray:
-    """Byte positions at which a line, or a paragraph of several lines, ends."""
+def passage_ends(data: np.ndarray, offsets: np.ndarray, kind: str) -> np.ndarray:
+    """Byte positions at which a line, a paragraph of several lines, or a sentence ends."""
     breaks = np.flatnonzero(data == 10)
-    if paragraphs:
+    if kind == "paragraph":
         breaks = breaks[1:][np.diff(breaks) == 1] if len(breaks) else breaks
+    elif kind == "sentence":
+        breaks = np.union1d(breaks, np.flatnonzero(np.isin(data[:-1], list(b".!?")) & (data[1:] == 32)))
     return np.union1d(breaks, offsets[1:])
 
 
+def _distinct(pairs: np.ndarray, passage: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Places of the first of each passage's equal bigrams."""
+    places = np.flatnonzero(whole)
+    _, first = np.unique(mix(passage[places].astype(np.uint64)) ^ pairs[places], return_index=True)
+    return places[first]
+
+
 class Templates:
     """Bigram sets of the templates in the order of their size."""
 
@@ -59,24 +68,31 @@ class Templates:
         """(text, first byte, past-the-end byte, licence, similarity) for each passage of a block."""
         hashes, starts, ends, first = words(data, offsets, _GAPS, _LETTERS)
         pairs = ngrams(hashes, 2)
-        for paragraphs in (False, True):
-            stops = passage_ends(data, offsets, paragraphs)
+        near = self.all[np.minimum(np.searchsorted(self.all, pairs), len(self.all) - 1)] == pairs
+        line = np.searchsorted(passage_ends(data, offsets, "line"), starts, side="right")
+        licensed = set()  # lines that are a notice as a whole
+        for kind in ("line", "paragraph", "sentence"):
+            stops = passage_ends(data, offsets, kind)
             passage = np.searchsorted(stops, starts, side="right")
-            whole = passage[1:] == passage[:-1]
-            near = whole & (self.all[np.minimum(np.searchsorted(self.all, pairs), len(self.all) - 1)] == pairs)
-            counts, hits = np.bincount(passage[:-1][whole], minlength=len(stops) + 1), np.bincount(passage[:-1][near], minlength=len(stops) + 1)
-            # Repeated bigrams may shrink a set, so only the share of hits can rule a passage out.
+            own = _distinct(pairs, passage, passage[1:] == passage[:-1])
+            counts = np.bincount(passage[own], minlength=len(stops) + 1)
+            hits = np.bincount(passage[own[near[own]]], minlength=len(stops) + 1)
+            # A template shares at most the hits, so too small a share of them rules a passage out.
             for k in np.flatnonzero((hits > 0) & (hits >= self.ratio * counts - 1e-9)).tolist():
                 a, b = np.searchsorted(passage, [k, k + 1])
-                if paragraphs and not (data[starts[a] : ends[b - 1]] == 10).any():
+                if kind == "paragraph" and line[a] == line[b - 1]:
                     continue  # a single line, already compared
+                if kind == "sentence" and (line[a] in licensed or (a == 0 or line[a - 1] != line[a]) and (b == len(line) or line[b] != line[a])):
+                    continue  # the line has been found, or is just this sentence
                 if found := self.best(np.unique(pairs[a : b - 1])):
+                    if kind == "line":
+                        licensed.add(line[a])
                     text = int(np.searchsorted(first, a, side="right")) - 1
                     yield text, int(starts[a] - offsets[text]), int(ends[b - 1] - offsets[text]), found[1], found[0]
 
 
 def find_licences(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
-    """Every line or paragraph that is close to a licence template.
+    """Every line or paragraph, and every sentence in another line, that is close to a licence template.
 
     Returns doc_id, licence, similarity, and start_byte and end_byte of the
     passage in the UTF-8 text.  Of equally similar templates the smaller one

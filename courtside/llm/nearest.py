@@ -114,12 +114,16 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) with finite components that aren't all zero, of the most common length."""
+    """(vec_id, vector) with finite components that aren't all zero."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    rows = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (lengths["n"] if lengths else 0))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
+
+
+def _common_length(vectors: DataFrame) -> int:
+    """The most common length, of equally common ones the smallest; 0 without vectors."""
+    lengths = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return lengths["n"] if lengths else 0
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL) -> DataFrame:
@@ -128,12 +132,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     Both have vec_id and embedding.  Returns query_id, rank from 1, vec_id and
     score, nearest first, ties to the smaller vec_id.  A query never finds
     its own vec_id.  Vectors that are NULL or all zero, hold NULL or
-    non-finite components, or differ from the most common length take no part.
+    non-finite components, or differ from the most common length in ``vectors`` take no part.
     Repeated rows count as one.  Without usable vectors the result is empty.
     """
     spark = vectors.sparkSession
-    vectors = materialize(_usable(vectors).dropDuplicates(["vec_id"]), "vectors")
-    queries = materialize(_usable(queries).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector"), "queries")
+    vectors, queries = _usable(vectors), _usable(queries)
+    alike = F.size("vector") == _common_length(vectors)
+    vectors = materialize(vectors.where(alike).dropDuplicates(["vec_id"]), "vectors")
+    queries = materialize(queries.where(alike).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector"), "queries")
     schema = "query_id long, vec_id long, score double"
     sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["vector"])
     tested = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION).toPandas()

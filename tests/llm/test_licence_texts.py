@@ -1,5 +1,7 @@
 """Notices and texts of common licences, also those that differ by one word."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -31,3 +33,36 @@ def found(text):
 ])
 def test_licence_is_told_apart(text, licence):
     assert found(f"Some words before.\n\n{text}\n\nSome words after.") == {licence}
+
+
+def test_notice_among_repeated_words():
+    assert found("Licensed under the MIT License" + " foo" * 9) == {"MIT notice"}
+
+
+def test_notice_within_a_line():
+    assert found("A small tool for maps. Licensed under the MIT License. Have a look at the pages below for more.") == {"MIT notice"}
+
+
+def test_scan_equals_unpruned_comparison():
+    """Made-up lines of template parts and repeated words against every template, without any bounds."""
+    rng = random.Random(9)
+    notices = [own if isinstance(own, str) else own[0] for own in licences.TEMPLATES.values()]
+    parts = [n for n in notices if len(n) < 200 and "\n" not in n]
+    lines = []
+    for _ in range(400):
+        words = rng.choice(parts).replace(".", "").split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words)):0] = [rng.choice(["foo", "the", "of"])] * rng.choice([1, 1, 6])
+        lines.append(" ".join(words))
+    text = "\n".join(lines)
+    data = np.frombuffer(text.encode(), np.uint8)
+    got = {(start, licence) for _, start, _, licence, _ in KNOWN.scan(data, np.array([0, len(data)]))}
+    want, at = set(), 0
+    for line in lines:
+        own = set(licences.bigrams(line).tolist())
+        dice = [(2 * len(own & set(t.tolist())) / (len(own) + len(t)), -k) for k, t in enumerate(KNOWN.sets)]
+        value, k = max(dice)
+        if value >= licences.SIMILARITY:
+            want.add((at, KNOWN.names[-k]))
+        at += len(line.encode()) + 1
+    assert got == want and len(want) > 50

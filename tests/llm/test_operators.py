@@ -160,3 +160,12 @@ def test_shards(spark, docs):
     placed = sharding.place(docs, "doc_id", names, 1009)
     assert placed.count() == docs.count() and placed.where("shard IS NULL").count() == 0
     assert sharding.place(empty(spark), "doc_id", names, 1009).count() == 0
+
+
+def test_nearest_with_queries_of_another_length(spark):
+    """Most queries are too short for the table's vectors; the others still find theirs."""
+    rows = [(k, [float(k), 1.0, 2.0]) for k in range(1, 40)]
+    asked = [(k, [1.0, 1.0]) for k in range(100, 110)] + [(7, [1.0, 0.0, 0.0])]
+    vectors, queries = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, asked))
+    found = nearest.nearest(vectors, queries, 3).collect()
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(7, 1, 39, 39.0), (7, 2, 38, 38.0), (7, 3, 37, 37.0)]
