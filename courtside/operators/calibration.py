@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside import model
+from courtside.session import materialize
 
 
 def anchor_seasons(per36: DataFrame,
@@ -152,3 +153,78 @@ def average_ratings(adjusted_lines: DataFrame) -> DataFrame:
     """Each player's plain mean of each rating over their calibrated lines."""
     return (adjusted_lines.groupBy("player_id")
             .agg(*[F.avg(c).alias(c) for c in model.RATING_COLS]))
+
+
+def holdout_errors(pairs: DataFrame, min_pairs: int = 4) -> DataFrame:
+    """How well each cohort's fit predicts the anchor scores of players it has not seen.
+
+    For each player of a cohort the line is fitted to the pairs of all others
+    (``min_pairs`` at least, with some spread) and tested on the player's own.
+    What a player's absence does to sums and extremes follows from the cohort's
+    aggregates, so no fit is made player by player.  Pairs with a NULL score and
+    those of the anchor cohort itself take no part.
+    """
+    own = (F.col("competition") == F.col("anchor_competition")) & (F.col("season") == F.col("anchor_season"))
+    pairs = pairs.where("x_ovr IS NOT NULL AND y_ovr IS NOT NULL").where(~own)
+    extremes = {"lx": ("x_ovr", F.min), "hx": ("x_ovr", F.max), "ly": ("y_ovr", F.min)}
+    players = pairs.groupBy(*model.COHORT, "player_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x_ovr").alias("sx"), F.sum("y_ovr").alias("sy"),
+        *[pick(score).alias(name) for name, (score, pick) in extremes.items()])
+    cohorts = players.groupBy(*model.COHORT).agg(
+        *[F.sum(c).alias(f"all_{c}") for c in ("n", "sx", "sy")],
+        *[pick(F.struct(name, "player_id")).alias(f"first_{name}") for name, (_, pick) in extremes.items()])
+    players = players.join(cohorts, model.COHORT)
+    # The second most extreme player's value, for the most extreme one's absence.
+    second = players.groupBy(*model.COHORT).agg(
+        *[pick(F.when(F.col("player_id") != F.col(f"first_{name}.player_id"), F.col(name))).alias(f"second_{name}")
+          for name, (_, pick) in extremes.items()])
+    left = {name: F.when(F.col("player_id") == F.col(f"first_{name}.player_id"), F.col(f"second_{name}"))
+            .otherwise(F.col(f"first_{name}.{name}")) for name in extremes}
+    n = F.col("all_n") - F.col("n")
+    others = (players.join(second, model.COHORT).where(n >= min_pairs)
+              .select(*model.COHORT, "player_id", ((F.col("all_sx") - F.col("sx")) / n).alias("mx"),
+                      ((F.col("all_sy") - F.col("sy")) / n).alias("my"), *[c.alias(name) for name, c in left.items()])
+              .where("lx != hx"))
+    slope = (F.col("my") - F.col("ly")) / (F.col("mx") - F.col("lx"))
+    predicted = F.col("ly") + slope * (F.col("x_ovr") - F.col("lx"))
+    tested = pairs.join(others, [*model.COHORT, "player_id"])
+    return tested.groupBy(*model.COHORT).agg(
+        F.countDistinct("player_id").alias("players"), F.count(F.lit(1)).alias("pairs"),
+        F.avg(F.abs(predicted - F.col("y_ovr"))).alias("error"),
+        F.avg(F.abs(F.col("x_ovr") - F.col("y_ovr"))).alias("error_uncalibrated"))
+
+
+def bridge_in_rounds(overall: DataFrame, fits: DataFrame, min_pairs: int = 4) -> DataFrame:
+    """Place the cohorts that ``fits`` leave out, through chains of shared players.
+
+    In each round the cohorts still left out are fitted to those placed in the
+    round before; earlier ones gave them no fit.  Of its fits a cohort takes
+    the one with most pairs, then the first by competition and season.  A row per
+    cohort left out at the start: round, via_competition, via_season, slope and intercept,
+    NULL for those never placed.
+    """
+    overall = materialize(overall, "overall-scores")
+    placed = fits.where("slope IS NOT NULL").select(*model.COHORT, "slope", "intercept")
+    left = materialize(overall.select(*model.COHORT).distinct().join(placed, model.COHORT, "left_anti"), "left-out")
+    anchors, results, number = placed, None, 0
+    waiting = left
+    while True:
+        number += 1
+        lines = overall.join(waiting, model.COHORT, "left_semi").unionByName(overall.join(anchors, model.COHORT, "left_semi"))
+        pairs = overlap_pairs(lines, anchors.select("competition", F.col("season").alias("anchor_season")))
+        pairs = materialize(pairs.join(waiting, model.COHORT, "left_semi"), "pairs")
+        key = ["anchor_competition", *model.COHORT, "anchor_season"]
+        counted = fit_calibration(pairs, min_pairs).where("slope IS NOT NULL").join(pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), key)
+        best = F.min_by(F.struct("anchor_competition", "anchor_season", "slope", "intercept"), F.struct(-F.col("n"), "anchor_competition", "anchor_season"))
+        via = anchors.select(F.col("competition").alias("via_competition"), F.col("season").alias("via_season"),
+                             F.col("slope").alias("_slope"), F.col("intercept").alias("_intercept"))
+        found = counted.groupBy(*model.COHORT).agg(best.alias("f")).select(
+            *model.COHORT, F.lit(number).alias("round"), F.col("f.anchor_competition").alias("via_competition"),
+            F.col("f.anchor_season").alias("via_season"), F.col("f.slope").alias("slope"), F.col("f.intercept").alias("intercept"))
+        found = materialize(found.join(via, ["via_competition", "via_season"]).select(
+            *model.COHORT, "round", "via_competition", "via_season", (F.col("_slope") * F.col("slope")).alias("slope"),
+            (F.col("_slope") * F.col("intercept") + F.col("_intercept")).alias("intercept")), "placed")
+        results = found if results is None else results.unionByName(found)
+        if found.isEmpty():
+            return left.join(results, model.COHORT, "left")
+        anchors, waiting = found, materialize(waiting.join(found, model.COHORT, "left_anti"), "left-out")

@@ -97,6 +97,18 @@ def calibration_fits(spark: SparkSession, root: str) -> DataFrame:
     return C.calibration_fits(SC.overall_scores(rated_lines(spark, root)), s.per36)
 
 
+def bridge_remaining_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Fits, through chains of cohorts, for those that direct and one-hop fits leave out."""
+    overall = SC.overall_scores(rated_lines(spark, root))
+    return C.bridge_in_rounds(overall, C.calibration_fits(overall, Store(spark, root).per36).transform(materialize))
+
+
+def calibration_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Error of each cohort's direct fit to the primary anchor on players left out of it."""
+    anchors = C.anchor_seasons(Store(spark, root).per36, (model.PRIMARY_ANCHOR,))
+    return C.holdout_errors(C.overlap_pairs(SC.overall_scores(rated_lines(spark, root)), anchors).transform(materialize))
+
+
 def bridge_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Only the bridged fits: cohorts reached through the secondary anchor."""
     fits = fit_calibration_direct(spark, root)
