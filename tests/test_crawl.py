@@ -108,3 +108,12 @@ def test_cutoff_counts_rows_with_ids(spark):
     pages = spark.createDataFrame(docs, "page_id long, url string, html string")
     kept = PG.cutoff_pages(PG.stats_page_counts(CR.stat_rows(table_rows(pages), pages), pages), page_size=3)
     assert [(r["page"], r["rows"]) for r in kept.collect()] == [(1, 2)]
+
+
+def test_placeholder_is_zero_in_statistics_and_missing_in_rosters(spark):
+    urls = [(1, f"{H}/nba/stats/2020/Per_36/All/player/All/asc/1"), (2, f"{H}/nba/players/2020"), (3, f"{H}/nba/news/1")]
+    cells = [(page, 0, 0, col, text) for page in (1, 2, 3) for col, text in enumerate([" - ", "7", None])]
+    got = CR.replace_placeholder(spark.createDataFrame(cells, "page_id long, table_no int, row_no int, col_no int, text string"),
+                                 spark.createDataFrame(urls, "page_id long, url string"))
+    assert {(r.page_id, r.col_no, r["value"]) for r in got.collect()} == {
+        (1, 0, "0"), (1, 1, "7"), (1, 2, None), (2, 0, None), (2, 1, "7"), (2, 2, None)}
