@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +91,53 @@ def squad_candidate_counts(ranked: DataFrame, k: int = model.ROSTER_MAX,
     return s.withColumn("selected", F.when(F.col("candidates") >= n,
                                            F.least(F.col("candidates"), F.lit(k)))
                         .otherwise(F.lit(0)).cast("bigint"))
+
+
+def choose_squads(choices: list[tuple[str | None, str | None]], k: int = model.ROSTER_MAX,
+                  n: int = model.ROSTER_MIN) -> list[tuple[int, str, int, int]]:
+    """Let players, best first, choose between their first and second nation.
+
+    Each joins the first one that has under ``k`` players.  Nations that end
+    with fewer than ``n`` are barred, and everyone chooses anew until none is left.
+    Returns (player's index, squad, rank within it, 1 or 2 for the choice).
+    """
+    barred: set[str] = set()
+    while True:
+        sizes, placed = Counter(), []
+        for player, nations in enumerate(choices):
+            for choice, nation in enumerate(nations, 1):
+                if nation is not None and nation not in barred and sizes[nation] < k:
+                    sizes[nation] += 1
+                    placed.append((player, nation, sizes[nation], choice))
+                    break
+        short = {nation for nation, size in sizes.items() if 0 < size < n}
+        if not short:
+            return placed
+        barred |= short
+
+
+def select_with_dual_nationals(scores: DataFrame, players: DataFrame, k: int = model.ROSTER_MAX,
+                               n: int = model.ROSTER_MIN) -> DataFrame:
+    """Rosters in which untagged dual nationals play for one of their two nations.
+
+    Tagged players play for their tag only.  Of players with the same nations
+    to choose from, at most the best ``2 * k`` find a place, whichever nations
+    are barred: once one of them stays out, both nations are full for all who
+    come later.  Only these go on to choose, in one task, so what it holds depends
+    on the pairs of nations and not on the number of players.
+    """
+    tagged = F.col("national_team").isNotNull()
+    candidates = scores.join(players, "player_id").select(
+        "player_id", "ovr", tagged.alias("tagged"), F.coalesce("national_team", "nationality").alias("first"),
+        F.when(~tagged, F.col("nationality2")).alias("second"))
+    alike = Window.partitionBy("first", "second").orderBy(*_rank_order())
+    contenders = (candidates.withColumn("_place", F.row_number().over(alike)).where(F.col("_place") <= 2 * k)
+                  .repartition(1).sortWithinPartitions(*_rank_order()).select("player_id", "ovr", "first", "second"))
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [row for batch in batches for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False)]
+        rows = [(squad, rank, held[i].player_id, held[i].ovr, choice)
+                for i, squad, rank, choice in choose_squads([(row.first, row.second) for row in held], k, n)]
+        yield pd.DataFrame(rows, columns=["squad", "squad_rank", "player_id", "ovr", "choice"])
+
+    return contenders.mapInPandas(choose, "squad string, squad_rank int, player_id long, ovr double, choice int")

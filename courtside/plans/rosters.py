@@ -51,6 +51,11 @@ def national_rosters(spark: SparkSession, root: str) -> DataFrame:
     return SE.select_rosters(_candidates(spark, root))
 
 
+def rosters_with_dual_nationals(spark: SparkSession, root: str) -> DataFrame:
+    """Rosters that also use untagged dual nationals, so that more nations field a team."""
+    return SE.select_with_dual_nationals(ratings.selection_scores(spark, root), Store(spark, root).players)
+
+
 def explain_selection(spark: SparkSession, root: str) -> DataFrame:
     """Why each player with statistics is or isn't on a national roster.
 
