@@ -3,10 +3,11 @@
 The model is an interpolated modified Kneser-Ney model over the UTF-8 bytes of
 words, of order ``ORDER``.  It is counted over all trusted documents.  Joins
 of the sharded counts, n-grams with their contexts, give the discounted
-probabilities and the weight left for shorter contexts.  Every distinct word
-is scored once by joins with these tables, which stay in Spark.  Tasks hold the
-scores of the most frequent words; those of all others are joined to the
-documents that have them.  A document is
+probabilities and the weight left for shorter contexts.  A model of up to
+``HELD_NGRAMS`` n-grams is held by every task, which scores its texts in place.
+A larger one stays in Spark: every distinct word is scored once by joins, tasks
+hold the scores of the most frequent words, and those of all others are joined
+to the documents that have them.  Both ways give the same result.  A document is
 rejected when its perplexity lies above what nearly all trusted documents of
 its language have.  One trusted document in ``FOLDS`` isn't counted, and these
 set the limits, as text that the model has seen looks better than it is.
@@ -27,6 +28,7 @@ FOLDS = 5
 QUANTILE = 0.995  # share of a language's trusted documents that pass
 PRIOR_BYTES = 200  # short texts count as if they had so many more bytes of ordinary text
 FREQUENT_WORDS = 1_000_000  # words whose scores every task holds; the scores of others are joined
+HELD_NGRAMS = 8_000_000  # n-grams of a model that every task holds, 16 bytes each and as much for contexts at most
 _SAME = np.arange(256, dtype=np.uint8)
 _GAPS = np.isin(_SAME, [32, *range(9, 14)])
 
@@ -175,6 +177,65 @@ def text_costs(docs: DataFrame, costs: DataFrame) -> DataFrame:
     return scored.join(rare, "row", "left").select("doc_id", "lang", (F.col("cost") + F.coalesce("_rare", F.lit(0.0))).alias("cost"), "size")
 
 
+class HeldModel:
+    """The whole model in sorted arrays, to score words without a join."""
+
+    def __init__(self, parts: DataFrame, contexts: DataFrame) -> None:
+        self.parts = self._levels(parts.select("n", "gram", "part"))
+        self.rests = self._levels(contexts.select("n", "context", "rest"))
+
+    @staticmethod
+    def _levels(rows: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        length, keys, values = (column.to_numpy() for column in rows.toArrow().columns)
+        levels = []
+        for n in range(1, ORDER + 1):
+            own = np.flatnonzero(length == n)
+            own = own[np.argsort(keys[own])]
+            levels.append((keys[own].astype(np.uint64), values[own]))
+        return levels
+
+    @staticmethod
+    def _values(level: tuple[np.ndarray, np.ndarray], wanted: np.ndarray, absent: float) -> np.ndarray:
+        keys, values = level
+        if not len(keys):
+            return np.full(len(wanted), absent)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, values[at], absent)
+
+    def word_costs(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Minus the log probability of each word, given by its first and past-the-end byte."""
+        keys, lengths, word = spelled(data, starts, ends)
+        costs = np.zeros(len(keys))
+        for length in range(2, ORDER + 1):
+            own = lengths == length
+            grams, back = np.unique(keys[own], return_inverse=True)
+            chance = np.full(len(grams), 1 / 256)
+            for n in range(1, length + 1):
+                end = grams & np.uint64((1 << 8 * n) - 1)
+                chance = self._values(self.parts[n - 1], end, 0.0) + self._values(self.rests[n - 1], end >> np.uint64(8), 1.0) * chance
+            costs[own] = -np.log(chance)[back]
+        return np.bincount(word, weights=costs, minlength=len(starts))
+
+
+def text_costs_in_place(docs: DataFrame, model: HeldModel) -> DataFrame:
+    """What ``text_costs`` gives, without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches):
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch["text"]):
+                hashes, starts, ends, first = words(data, offsets, _GAPS, _SAME)
+                _, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+                cost = shared.value.word_costs(data, starts[at], ends[at])[back]
+                total, size = np.concatenate([[0.0], np.cumsum(cost)]), np.concatenate([[0], np.cumsum(ends - starts + 1)])
+                part = batch.slice(row, len(offsets) - 1)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], pa.array(np.diff(total[first])), pa.array(np.diff(size[first]))],
+                                                 names=["doc_id", "lang", "cost", "size"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("lang").cast("string"), "text").mapInArrow(score, f"doc_id {kind}, lang string, cost double, size long")
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity and decision for every row of ``docs``.
 
@@ -192,16 +253,20 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Labels grow with the documents, so they are never broadcast.
     counted = count_ngrams(docs.join(trusted.where("NOT _held").hint("shuffle_hash"), "doc_id", "left_semi"))
     parts, contexts = probabilities(materialize(counted, "trusted-n-grams"))
-    costs = materialize(word_costs(materialize(distinct_words(docs), "distinct-words"), parts, contexts), "word-costs")
-    scored = materialize(text_costs(docs, costs), "text-costs")
+    if parts.count() <= HELD_NGRAMS:
+        scored = text_costs_in_place(docs, HeldModel(parts, contexts))
+    else:
+        scored = text_costs(docs, materialize(word_costs(materialize(distinct_words(docs), "distinct-words"), parts, contexts), "word-costs"))
+    scored = materialize(scored, "text-costs")
     known = scored.join(trusted, "doc_id").where("size > 0")
     usual = known.agg((F.sum("cost") / F.sum("size")).alias("_usual"))
-    by_language = known.groupBy("lang").agg((F.sum("cost") / F.sum("size")).alias("_own"))
+    # Stored tables have a known size, so those of a row per language are broadcast while they are small.
+    by_language = materialize(known.groupBy("lang").agg((F.sum("cost") / F.sum("size")).alias("_own")), "usual-costs")
     even = lambda rows: (rows.join(by_language, "lang", "left").crossJoin(F.broadcast(usual))  # usual is one row
                          .withColumn("_cost", (F.col("cost") + PRIOR_BYTES * F.coalesce("_own", "_usual")) / (F.col("size") + PRIOR_BYTES)))
     limit = lambda cost: F.percentile_approx(cost, F.lit(QUANTILE), F.lit(10_000))
     unseen = F.when(F.col("_held"), F.col("_cost"))
-    limits = even(known).groupBy("lang").agg(limit(unseen).alias("_limit"))
+    limits = materialize(even(known).groupBy("lang").agg(limit(unseen).alias("_limit")), "limits")
     overall = even(known).agg(F.coalesce(limit(unseen), limit(F.col("_cost"))).alias("_overall"))
     cost, most = F.col("_cost"), F.coalesce("_limit", "_overall")
     return (even(scored).join(limits, "lang", "left").crossJoin(F.broadcast(overall))

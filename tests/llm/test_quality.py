@@ -33,3 +33,15 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
         monkeypatch.setattr(quality, "FREQUENT_WORDS", held)
         got = {r.doc_id: r.cost for r in quality.text_costs(docs, costs).collect()}
         assert got == pytest.approx({k: cost(text) for k, text, _ in rows})
+    got = {r.doc_id: r.cost for r in quality.text_costs_in_place(docs, quality.HeldModel(parts, contexts)).collect()}
+    assert got == pytest.approx({k: cost(text) for k, text, _ in rows})
+
+
+def test_decisions_do_not_depend_on_where_the_model_is(spark, small, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("documents", "labels"))
+    held = {r.doc_id: r for r in quality.judge(docs, labels).collect()}
+    monkeypatch.setattr(quality, "HELD_NGRAMS", 0)
+    joined = {r.doc_id: r for r in quality.judge(docs, labels).collect()}
+    assert held.keys() == joined.keys() and len({r.kept for r in held.values()}) == 2
+    for k, row in held.items():
+        assert row.kept == joined[k].kept and row.perplexity == pytest.approx(joined[k].perplexity)
