@@ -1,8 +1,8 @@
 """Interleave sources so that every stretch of the corpus follows target weights.
 
 Each source is cut into blocks.  A source with a share of ``parts`` in
-``CYCLE`` slots may start its block number i at slot ``floor(i * CYCLE /
-parts)`` and must have it placed before slot ``ceil((i + 1) * CYCLE /
+a cycle of slots may start its block number i at slot ``floor(i * cycle /
+parts)`` and must have it placed before slot ``ceil((i + 1) * cycle /
 parts)``.  Of the blocks released, the one with the earliest deadline goes
 next.  As the shares fill the cycle, every deadline is met, and at any point a
 source is less than one block away from its target.
@@ -16,16 +16,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CYCLE = 1_000  # slots after which the order of sources repeats; the broadcast order has as many rows
+CYCLE = 1_000  # slots after which the order of sources repeats, at least; the broadcast order has as many rows
+SLOTS = 10  # slots of the cycle per source, where there are many sources
 BLOCK_CHARACTERS = 250_000
 OTHERS = ""  # the name that stands for all sources without a weight of their own
-NAMED = 100  # sources with a weight of their own in a tempered recipe; the rest share one
+NAMED = 100_000  # sources with a weight of their own in a tempered recipe, which bounds the cycle; smaller ones share one
 TEMPER = 0.7
 
 
+def window(i: int, parts: int, cycle: int = CYCLE) -> tuple[int, int]:
+    """Release slot and deadline of a source's block number i."""
+    return i * cycle // parts, -(-(i + 1) * cycle // parts)
+
+
 def windows(parts: int, cycle: int = CYCLE) -> list[tuple[int, int]]:
     """Release slot and deadline of each of a source's blocks within one cycle."""
-    return [(i * cycle // parts, -(-(i + 1) * cycle // parts)) for i in range(parts)]
+    return [window(i, parts, cycle) for i in range(parts)]
 
 
 def slot_order(parts: dict[str, int], cycle: int = CYCLE) -> list[tuple[str, int]]:
@@ -68,7 +74,7 @@ def tempered_recipe(sizes: DataFrame, named: int = NAMED) -> dict[str, int]:
     top = {r["_source"]: r["_size"] for r in
            sizes.where(F.col("_source") != OTHERS).orderBy(F.desc("_size"), "_source").limit(named).collect()}
     rest = sizes.agg(F.sum("_size")).first()[0] or 0
-    return tempered_parts(top | {OTHERS: rest - sum(top.values())})
+    return tempered_parts(top | {OTHERS: rest - sum(top.values())}, cycle=max(CYCLE, SLOTS * (len(top) + 1)))
 
 
 def mix(docs: DataFrame, parts: dict[str, int] | None = None, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
@@ -90,23 +96,25 @@ def mix(docs: DataFrame, parts: dict[str, int] | None = None, block_characters:
     sizes = source_sizes(docs)
     if parts is None:
         parts = tempered_recipe(sizes)
-    elif OTHERS not in parts:
-        raise ValueError("parts needs an entry OTHERS for sources without a share of their own")
-    known = [name for name in parts if name != OTHERS]
-    named = F.when(F.col("_source").isin(known), F.col("_source")).otherwise(F.lit(OTHERS)) if known else F.lit(OTHERS)
+    elif OTHERS not in parts or min(parts.values()) < 1:
+        raise ValueError("parts must be positive, with an entry OTHERS for sources without a share of their own")
+    cycle = sum(parts.values())
+    names = F.broadcast(spark.createDataFrame(pd.DataFrame({"_source": [name for name in parts if name != OTHERS]}, dtype=object), "_source string")
+                        .withColumn("_name", F.col("_source")))
+    named = lambda rows: rows.join(names, "_source", "left").withColumn("_name", F.coalesce("_name", F.lit(OTHERS)))
     blocks = {r["_name"]: max(1, round(r["_size"] / block_characters)) for r in
-              sizes.groupBy(named.alias("_name")).agg(F.sum("_size").alias("_size")).collect()}
-    ends = [(n // parts[name]) * CYCLE + windows(parts[name])[n % parts[name]][0] for name, n in blocks.items()]
-    order = pd.DataFrame([(name, i, slot, *windows(parts[name])[i], parts[name], blocks.get(name, 1))
-                          for slot, (name, i) in enumerate(slot_order(parts))],
+              named(sizes).groupBy("_name").agg(F.sum("_size").alias("_size")).collect()}
+    ends = [window(n, parts[name], cycle)[0] for name, n in blocks.items()]
+    order = pd.DataFrame([(name, i, slot, *window(i, parts[name], cycle), parts[name], blocks.get(name, 1))
+                          for slot, (name, i) in enumerate(slot_order(parts, cycle))],
                          columns=["_name", "_turn", "_slot", "_release", "_deadline", "_parts", "_blocks"])
     order = spark.createDataFrame(order, "_name string, _turn long, _slot long, _release long, _deadline long, _parts long, _blocks long")
     counts = order.where("_turn = 0").select("_name", "_parts", "_blocks")
     key = F.coalesce(F.xxhash64(F.lit("block"), "doc_id"), F.lit(0))
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(key)
     added = ["mix_source", "block", "release", "deadline", "slot", "on_target"]
-    start = F.floor(F.col("_block") / F.col("_parts")) * CYCLE
-    return (docs.withColumn("_source", F.coalesce("source", F.lit(OTHERS))).withColumn("_name", named)
+    start = F.floor(F.col("_block") / F.col("_parts")) * cycle
+    return (named(docs.withColumn("_source", F.coalesce("source", F.lit(OTHERS))))
             .join(F.broadcast(counts), "_name")
             .withColumn("_block", F.pmod(key, F.col("_blocks")))
             .withColumn("_turn", F.col("_block") % F.col("_parts"))
