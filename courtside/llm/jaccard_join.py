@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import components
@@ -49,26 +49,50 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, set size, digest of the set and the n-grams by which the document can be found."""
+def _digest(grams: np.ndarray) -> tuple[bytes, int]:
+    """Digest of a set, and its leading bytes as a short key."""
+    digest = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
+    return digest, int.from_bytes(digest[:8], "big", signed=True)
+
+
+def _digests(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, set size, digest of the set and its key."""
+
+    def find(batches):
+        for batch in batches:
+            sets = [(len(grams), *_digest(grams)) for grams in shingle_sets(batch["text"], words)]
+            sizes, digests, keys = zip(*sets) if sets else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.int64())],
+                                             names=["doc_id", "n_shingles", "digest", "key"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, n_shingles long, digest binary, key long")
+
+
+def _postings(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(gram, key): the n-grams by which a document can be found, with the key of its set.
+
+    A task gives each set once, so copies add little.
+    """
     late = docs.sparkSession.sparkContext.broadcast(_frequent(docs, words))
 
     def find(batches):
+        seen = set()
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            keys, counts, found = [], [], [np.zeros(0, np.uint64)]
             for grams in shingle_sets(batch["text"], words):
-                size = len(grams)
-                sizes.append(size)
-                digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
-                is_late = np.isin(grams, late.value, assume_unique=True, kind="sort") if size and len(late.value) else np.zeros(size, bool)
+                key, size = _digest(grams)[1], len(grams)
+                if not size or key in seen:
+                    continue
+                seen.add(key)
+                is_late = np.isin(grams, late.value, assume_unique=True, kind="sort") if len(late.value) else np.zeros(size, bool)
                 need = size + percent * size // -100 + least_shared(size)
-                prefixes.append(np.concatenate([grams[~is_late][:need], grams[is_late][: max(0, need - int((~is_late).sum()))]]))
-            ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-            found = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), found],
-                                             names=["doc_id", "n_shingles", "digest", "prefix"])
+                found += [grams[~is_late][:need], grams[is_late][: max(0, need - int((~is_late).sum()))]]
+                keys.append(key)
+                counts.append(min(need, size))
+            own = np.repeat(np.array(keys, np.int64), np.array(counts, np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(own)], names=["gram", "key"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, n_shingles long, digest binary, prefix array<long>")
+    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(find, "gram long, key long")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -163,15 +187,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     NULL text has none and is linked with nothing.  Repeated rows are linked.
     A NULL doc_id has a NULL component_id.  Other columns are ignored.
     """
-    found = materialize(_prefixes(docs, words, percent), "prefixes")
+    found = materialize(_digests(docs, words), "digests")
     filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same = filled.groupBy("digest").agg(F.min("doc_id").alias("member"))
-    first = filled.groupBy("digest").agg(F.min_by("prefix", "doc_id").alias("prefix"), F.min("doc_id").alias("member"), F.first("n_shingles").alias("n_shingles"))
     # A similar document is smaller by the factor of the similarity at most.
     bound = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / SHARE).cast("int")
-    postings = first.select("member", bound.alias("bound"), F.explode("prefix").alias("gram")).repartition("gram")
-    shared = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("bound")).where("n > 1").select("gram")
-    shared = materialize(postings.join(shared, "gram").select("gram", "member", "bound"), "shared-n-grams")
+    same = filled.groupBy("digest", "key").agg(F.min("doc_id").alias("member"), F.first(bound).alias("bound"))
+    holders = Window.partitionBy("gram")
+    shared = (_postings(docs, words, percent).select("*", F.min("key").over(holders).alias("_least"), F.max("key").over(holders).alias("_most"))
+              .where("_least != _most").select("gram", "key"))
+    shared = materialize(shared, "shared-n-grams")
+    shared = materialize(shared.join(same.select("key", "member", "bound"), "key").select("gram", "member", "bound").distinct(), "shared-n-grams")
     able = shared.groupBy("member").agg(F.count(F.lit(1)).alias("_shared"), F.first("bound").alias("bound")).where("_shared >= bound").select("member")
     shared = materialize(shared.join(able, "member").select("gram", "member"), "shared-n-grams")
     grams = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n_gram"), F.min("member").alias("_first")).where("n_gram > 1")
