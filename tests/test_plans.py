@@ -39,3 +39,10 @@ def test_no_html_is_shuffled(spark, small, tmp_path):
         nodes = plan.split("\n\n")
         moved = [n for n in nodes if "Exchange" in n.split("\n")[0] and "html#" in n]
         assert any("html#" in n for n in nodes) and not moved
+
+
+def test_pages_cross_into_python_a_few_at_a_time(spark, small):
+    """Arrow batches would hold thousands of whole pages in every task's memory."""
+    for job in (pages.extract_tables, pages.extract_options):
+        plan = executed(job(spark, small))
+        assert "BatchEvalPython" in plan and "MapInArrow" not in plan
