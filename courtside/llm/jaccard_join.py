@@ -1,10 +1,10 @@
 """Link documents whose word n-gram sets have a high Jaccard similarity.
 
 The join is a product of the sparse document by n-gram matrix with itself,
-done in blocks.  Sizes bound what has to be multiplied: with a similarity of
-t or more, two sets overlap in at least t times the larger one, so they share
-k n-grams or more within the first ``size - ceil(t * size) + k`` of each under any
-common order.  Documents with fewer shared n-grams are left out.  The others
+done in blocks.  Similar sets differ in few n-grams, which bounds what has to be
+multiplied: when sets are cut into more parts than that by the n-grams' hashes, some parts
+are equal.  A part holds several n-grams, so that texts on all sorts of things rarely share one, however many there are.
+Documents with too few shared parts are left out.  The others
 meet in blocks, where their overlap counts are accumulated and compared exactly.  As the result is a
 grouping, documents already connected need not be compared again.
 """
@@ -21,32 +21,56 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import components
-from courtside.llm.ngrams import shingle_sets
+from courtside.llm.ngrams import mix, shingle_sets
 from courtside.session import materialize
 
-LATE = 100_000  # the most frequent n-grams, which come last in the common order; any order is exact
 BLOCK = 1_024  # documents on one side of a block
 COLUMNS = 8_192  # n-grams multiplied at a time
-SHARE = 8  # one n-gram in so many must be shared within the searched ones
+_SALT = np.uint64(0x9E3779B97F4A7C15)
+GROWTH = 1.5  # how much larger the largest set of a size class is than the smallest
 
 
-def least_shared(size: int) -> int:
-    """n-grams that similar documents share within the searched ones, by the smaller size."""
-    return -(-size // SHARE)
+def size_class(size: int) -> tuple[int, int]:
+    """The smallest and largest size of the class that ``size`` belongs to."""
+    low = 1
+    while (after := max(low + 1, int(low * GROWTH))) <= size:
+        low = after
+    return low, after - 1
 
 
-def _frequent(docs: DataFrame, words: int) -> np.ndarray:
-    """The most frequent n-grams in ascending order, counted where a batch has them often."""
+def parts_of(largest: int, percent: int) -> tuple[int, int]:
+    """Into how many parts sets are cut if the smaller of two has up to ``largest`` n-grams, and how many of them similar sets share.
+
+    Similar sets differ in ``(100 - percent) / percent`` of the smaller one's size at most, and each n-gram that
+    differs spoils one part.
+    """
+    differ = (100 - percent) * largest // percent
+    return differ + 1 + differ // 4, 1 + differ // 16
 
-    def count(batches):
-        for batch in batches:
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], words)]), return_counts=True)
-            often = counts >= max(4, batch.num_rows // 500)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], names=["gram", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "gram").limit(LATE).select("gram").toPandas()
-    return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
+def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a set of ascending n-grams, for every size class that a similar set can be the smaller one of.
+
+    Two sets of at least ``percent`` similarity have ``parts_of`` their class in common.  Empty parts
+    give none; where so many are empty that others might not do, the class itself stands in for them.
+    """
+    size, found = len(grams), []
+    low, largest = size_class(size)
+    least = -(-percent * size // 100)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ _SALT), dtype=np.uint64)])
+    while True:
+        parts, shared = parts_of(largest, percent)
+        if parts > 1:  # else only equal sets are similar
+            part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            own = sums[np.append(starts[1:], size)] - sums[starts]
+            found.append(mix(own ^ mix(part[starts] + (np.uint64(largest) << np.uint64(32)))))
+            differ = (100 - percent) * largest // percent
+            if parts - len(starts) > parts - differ - shared:
+                found.append(mix(np.arange(shared, dtype=np.uint64) + (np.uint64(largest) << np.uint64(32)) ^ _SALT))
+        if low <= least:
+            return np.concatenate([grams[:0], *found])
+        low, largest = size_class(low - 1)
 
 
 def _digest(grams: np.ndarray) -> tuple[bytes, int]:
@@ -69,30 +93,24 @@ def _digests(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(gram, key): the n-grams by which a document can be found, with the key of its set.
+    """(part, key): the signatures by which a document can be found, with the key of its set.
 
     A task gives each set once, so copies add little.
     """
-    late = docs.sparkSession.sparkContext.broadcast(_frequent(docs, words))
-
     def find(batches):
         seen = set()
         for batch in batches:
-            keys, counts, found = [], [], [np.zeros(0, np.uint64)]
+            keys, found = [], [np.zeros(0, np.uint64)]
             for grams in shingle_sets(batch["text"], words):
-                key, size = _digest(grams)[1], len(grams)
-                if not size or key in seen:
-                    continue
-                seen.add(key)
-                is_late = np.isin(grams, late.value, assume_unique=True, kind="sort") if len(late.value) else np.zeros(size, bool)
-                need = size + percent * size // -100 + least_shared(size)
-                found += [grams[~is_late][:need], grams[is_late][: max(0, need - int((~is_late).sum()))]]
-                keys.append(key)
-                counts.append(min(need, size))
-            own = np.repeat(np.array(keys, np.int64), np.array(counts, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(own)], names=["gram", "key"])
+                key = _digest(grams)[1]
+                if len(grams) and key not in seen:
+                    seen.add(key)
+                    keys.append(key)
+                    found.append(signatures(grams, percent))
+            own = np.repeat(np.array(keys, np.int64), np.array([len(f) for f in found[1:]], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(own)], names=["part", "key"])
 
-    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(find, "gram long, key long")
+    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(find, "part long, key long")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -189,19 +207,19 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     found = materialize(_digests(docs, words), "digests")
     filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    # A similar document is smaller by the factor of the similarity at most.
-    bound = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / SHARE).cast("int")
+    # The fewest parts to share are those of the smallest similar document.
+    bound = F.expr(f"1 + n_shingles * {100 - percent} div 100 div 16").cast("int")
     same = filled.groupBy("digest", "key").agg(F.min("doc_id").alias("member"), F.first(bound).alias("bound"))
-    holders = Window.partitionBy("gram")
+    holders = Window.partitionBy("part")
     shared = (_postings(docs, words, percent).select("*", F.min("key").over(holders).alias("_least"), F.max("key").over(holders).alias("_most"))
-              .where("_least != _most").select("gram", "key"))
-    shared = materialize(shared, "shared-n-grams")
-    shared = materialize(shared.join(same.select("key", "member", "bound"), "key").select("gram", "member", "bound").distinct(), "shared-n-grams")
+              .where("_least != _most").select("part", "key"))
+    shared = materialize(shared, "shared-parts")
+    shared = materialize(shared.join(same.select("key", "member", "bound"), "key").select("part", "member", "bound").distinct(), "shared-parts")
     able = shared.groupBy("member").agg(F.count(F.lit(1)).alias("_shared"), F.first("bound").alias("bound")).where("_shared >= bound").select("member")
-    shared = materialize(shared.join(able, "member").select("gram", "member"), "shared-n-grams")
-    grams = shared.groupBy("gram").agg(F.count(F.lit(1)).alias("n_gram"), F.min("member").alias("_first")).where("n_gram > 1")
-    shared = materialize(shared.join(grams, "gram"), "n-gram-groups")
-    # Documents that n-grams connect form a cluster; links never leave it.
+    shared = materialize(shared.join(able, "member").select("part", "member"), "shared-parts")
+    parts = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n_part"), F.min("member").alias("_first")).where("n_part > 1")
+    shared = materialize(shared.join(parts, "part"), "part-groups")
+    # Documents that parts connect form a cluster; links never leave it.
     clusters = components(shared.select(F.col("member").alias("a"), F.col("_first").alias("b"))).withColumnRenamed("component", "cluster")
     members = materialize(clusters.withColumnRenamed("node", "member"), "clusters")
     sets = materialize(_sets(docs.join(members.select(F.col("member").alias("doc_id")), "doc_id", "left_semi"), words), "n-gram-sets")
@@ -216,10 +234,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                .select("member", F.xxhash64("cluster", "_step").alias("cluster")))
     members = materialize(members.join(members.groupBy("cluster").agg(count()), "cluster"), "clusters")
 
-    # Compare a cluster in one block, or if it is larger, first those that have their most frequent n-gram in common.
-    most = shared.groupBy("member").agg(F.max(F.struct("n_gram", "gram")).alias("_most"))
-    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("_most.n_gram") / BLOCK))
-    block = F.when(F.col("n") <= BLOCK, F.xxhash64("cluster")).otherwise(F.xxhash64("cluster", "_most.gram", part))
+    # Compare a cluster in one block, or if it is larger, first those that have their most frequent part in common.
+    most = shared.groupBy("member").agg(F.max(F.struct("n_part", "part")).alias("_most"))
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("_most.n_part") / BLOCK))
+    block = F.when(F.col("n") <= BLOCK, F.xxhash64("cluster")).otherwise(F.xxhash64("cluster", "_most.part", part))
     links = materialize(_links(members.join(most, "member").select(block.alias("block"), "member"), sets, percent), "links")
     # Then compare what isn't in a large cluster's main part with all of the cluster.
     part = members.where(F.col("n") > BLOCK).join(components(links).withColumnRenamed("node", "member"), "member", "left")
