@@ -133,3 +133,12 @@ def test_short_row_knows_its_tables_columns(spark):
     assert rows.select("player_id", PL.resolved_birth_date(2021)).collect() == [(5, None)]
     assert rows.first()["fields"] == {"Player": "A", "Birth Date": "Mar 5, 1990"}
     assert CR.cells_of(H.table_rows(pages)).count() == 2
+
+
+def test_odd_characters_survive_the_way_out_of_python(spark):
+    """Made-up cells with quotes, control characters, emoji, and an empty class and cell."""
+    cells = ['say "a\\b"', "x\x01\x7fy", "\U0001F600 \u2028é", ""]
+    page = f"<table class=''><tr>{''.join(f'<td>{htmllib.escape(c)}</td>' for c in cells)}<td><a>no target</a></td></tr></table>"
+    row = H.table_rows(spark.createDataFrame([(None, page), (1, None)], "page_id long, html string")).collect()
+    assert [(r.page_id, r.table_class, r.texts) for r in row] == [(None, "", [*cells, "no target"])]
+    assert row[0].links[4][0].href is None and row[0].links[0] == []

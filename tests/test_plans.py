@@ -46,3 +46,10 @@ def test_pages_cross_into_python_a_few_at_a_time(spark, small):
     for job in (pages.extract_tables, pages.extract_options):
         plan = executed(job(spark, small))
         assert "BatchEvalPython" in plan and "MapInArrow" not in plan
+
+
+def test_page_records_leave_python_as_one_text(spark, small):
+    """As Python objects, the records of a hundred pages would take many times the pages' memory."""
+    for job in (pages.extract_tables, pages.extract_options):
+        plan = executed(job(spark, small))
+        assert "from_json" in plan and "BatchEvalPython" in plan
