@@ -16,13 +16,17 @@ from courtside.plans.store import WHOLE, Store, open_home
 from courtside.session import materialize, run_folder
 from courtside.sources.tables import distinct_stat_lines
 
-PLAYER_LINE = [*model.COHORT, "player_id", "turn"]
+PLAYER = [*model.COHORT, "player_id"]
 
 
 def _by_player(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their turn among those of the same player and cohort."""
-    order = Window.partitionBy(*model.COHORT, "player_id").orderBy("stat_id")
-    return distinct_stat_lines(lines).withColumn("turn", F.row_number().over(order))
+    """Distinct lines with their turn among those of the same player and cohort.
+
+    Copies of a line name the same player, so lines dealt by player need not
+    be shuffled again to drop them, to number the lines or to join by player.
+    """
+    order = Window.partitionBy(*PLAYER).orderBy("stat_id")
+    return lines.repartition(*PLAYER).dropDuplicates([*model.STAT_KEY, "player_id"]).withColumn("turn", F.row_number().over(order))
 
 
 def realigned(per36: DataFrame, family: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -31,9 +35,9 @@ def realigned(per36: DataFrame, family: DataFrame) -> tuple[DataFrame, DataFrame
     Several lines of a player in a cohort are matched in the order of their
     stat_id.  The first table has the line's old number as ``own_stat_id``.
     """
-    lines = _by_player(family)
-    wanted = _by_player(per36).select(*PLAYER_LINE, F.col("stat_id").alias("_wanted"))
-    joined = lines.join(wanted, PLAYER_LINE, "left").transform(materialize)
+    wanted = per36.groupBy(*PLAYER).agg(F.array_sort(F.collect_set("stat_id")).alias("_ids"))
+    joined = (_by_player(family).join(wanted, PLAYER, "left")
+              .select(*family.columns, F.get("_ids", F.col("turn") - 1).alias("_wanted")).transform(materialize))
     moved = joined.where("_wanted IS NOT NULL").withColumnRenamed("stat_id", "own_stat_id").withColumnRenamed("_wanted", "stat_id")
     return moved.select(*family.columns, "own_stat_id"), joined.where("_wanted IS NULL").select(*family.columns)
 

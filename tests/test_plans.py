@@ -1,6 +1,7 @@
 """Plan shapes: pruning and pushdown reach the scan; no Python in the rating chain."""
 
-from courtside.plans import audit, pages, players, ratings, rosters
+from courtside.plans import audit, pages, players, ratings, realign, rosters
+from courtside.plans.store import Store
 
 
 def executed(df):
@@ -53,3 +54,7 @@ def test_page_records_leave_python_as_one_text(spark, small):
     for job in (pages.extract_tables, pages.extract_options):
         plan = executed(job(spark, small))
         assert "from_json" in plan and "BatchEvalPython" in plan
+
+
+def test_lines_are_shuffled_once_to_match_players(spark, small):
+    assert executed(realign._by_player(Store(spark, small).misc)).count("Exchange") == 1
