@@ -4,6 +4,7 @@ All page content here is made up for the test.
 """
 
 import html as htmllib
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -142,3 +143,19 @@ def test_odd_characters_survive_the_way_out_of_python(spark):
     row = H.table_rows(spark.createDataFrame([(None, page), (1, None)], "page_id long, html string")).collect()
     assert [(r.page_id, r.table_class, r.texts) for r in row] == [(None, "", [*cells, "no target"])]
     assert row[0].links[4][0].href is None and row[0].links[0] == []
+
+
+def test_records_of_a_long_page_are_not_held_as_objects(spark):
+    """A page of 30,000 made-up players, in two tables with headers of their own."""
+    rows = "".join(f"<tr><td><a href='/player/{i}'>P{i}</a></td><td>{i}</td></tr>" for i in range(15_000))
+    page = "".join(f"<table><thead><tr><th>{name}</th></tr></thead>{rows}</table>" for name in ("A", "B"))
+    tracemalloc.start()
+    texts = H.record_texts(1, page, "rows", ("row_no", "texts", "links"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * len(page) and sum(map(len, texts)) < 2 * len(page)
+    got = H.table_rows(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    got = {(r.table_no, r.row_no): r for r in got.collect()}
+    assert len(got) == 30_000
+    assert got[1, 14_999].headers == ["B", None] and got[0, 201].texts == ["P201", "201"]
+    assert got[0, 0].headers == ["A", None] and got[1, 7].links[0][0].href == "/player/7"
