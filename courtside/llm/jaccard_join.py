@@ -4,7 +4,7 @@ The join is a product of the sparse document by n-gram matrix with itself,
 done in blocks.  Similar sets differ in few n-grams, which bounds what has to be
 multiplied: when sets are cut into more parts than that by the n-grams' hashes, some parts
 are equal.  A part holds several n-grams, so that texts on all sorts of things rarely share one, however many there are.
-Documents with too few shared parts are left out.  The others
+Documents with too few shared parts are left out, and only those that may have enough in common form a cluster.  Its documents
 meet in blocks, where their overlap counts are accumulated and compared exactly.  As the result is a
 grouping, documents already connected need not be compared again.
 """
@@ -27,6 +27,7 @@ from courtside.session import materialize
 BLOCK = 1_024  # documents on one side of a block
 COLUMNS = 8_192  # n-grams multiplied at a time
 _SALT = np.uint64(0x9E3779B97F4A7C15)
+CROWD = 32  # documents with a part in common up to which they are paired
 GROWTH = 1.5  # how much larger the largest set of a size class is than the smallest
 
 
@@ -73,23 +74,41 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         low, largest = size_class(low - 1)
 
 
+def least_shared(grams: np.ndarray, percent: int) -> int:
+    """How many signatures a set has in common with any similar one, at least.
+
+    An n-gram that differs spoils one part, so all but that many of the parts that aren't empty are equal.
+    """
+    size, found = len(grams), []
+    low, largest = size_class(size)
+    while True:
+        parts, shared = parts_of(largest, percent)
+        if parts > 1:
+            part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            filled = 1 + int(np.count_nonzero(part[1:] != part[:-1]))
+            found.append(max(shared, filled - (100 - percent) * largest // percent))
+        if low <= -(-percent * size // 100):
+            return min(found, default=1)
+        low, largest = size_class(low - 1)
+
+
 def _digest(grams: np.ndarray) -> tuple[bytes, int]:
     """Digest of a set, and its leading bytes as a short key."""
     digest = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
     return digest, int.from_bytes(digest[:8], "big", signed=True)
 
 
-def _digests(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, set size, digest of the set and its key."""
+def _digests(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, set size, digest of the set, its key and the fewest signatures it shares with a similar set."""
 
     def find(batches):
         for batch in batches:
-            sets = [(len(grams), *_digest(grams)) for grams in shingle_sets(batch["text"], words)]
-            sizes, digests, keys = zip(*sets) if sets else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.int64())],
-                                             names=["doc_id", "n_shingles", "digest", "key"])
+            sets = [(len(grams), *_digest(grams), least_shared(grams, percent) if len(grams) else 0) for grams in shingle_sets(batch["text"], words)]
+            sizes, digests, keys, bounds = zip(*sets) if sets else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.int64()),
+                                              pa.array(bounds, pa.int32())], names=["doc_id", "n_shingles", "digest", "key", "bound"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, n_shingles long, digest binary, key long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, "doc_id long, n_shingles long, digest binary, key long, bound int")
 
 
 def _postings(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -196,6 +215,27 @@ def _blocks(rows: DataFrame) -> DataFrame:
         F.xxhash64("cluster", "_place.rest", "_place.main", "_place.more").alias("block"), "member")
 
 
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Links (a, b) that connect any two members with as many parts in common as similar ones have.
+
+    ``shared`` has part, member, bound (the fewest parts it shares with a similar one), and the part's number of members and
+    first member.  Members of a part that few have are paired and their parts counted.  Of more frequent parts, a
+    member needs as many as its bound to be found by them alone.  Then those two share its least frequent one too, so that its
+    ``bound - 1`` most frequent ones can be left out, and the others lead to their first member.
+    """
+    crowded = shared.where(F.col("n_part") > CROWD)
+    paired = F.expr("flatten(transform(_members, (x, i) -> transform(slice(_members, i + 2, size(_members)), "
+                    "y -> struct(x.member AS a, y.member AS b, greatest(x.bound, y.bound) AS bound))))")
+    pairs = (shared.where(F.col("n_part") <= CROWD).groupBy("part").agg(F.sort_array(F.collect_list(F.struct("member", "bound"))).alias("_members"))
+             .select(F.explode(paired).alias("_pair")).groupBy("_pair.a", "_pair.b").agg(F.count(F.lit(1)).alias("n"), F.max("_pair.bound").alias("bound")))
+    held = crowded.groupBy("member").agg(F.count(F.lit(1)).alias("n"))
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("member").alias(side), F.col("n").alias(f"n_{side}")), side, "left")
+    pairs = pairs.where("n + least(coalesce(n_a, 0), coalesce(n_b, 0)) >= bound").select("a", "b")
+    rank = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("n_part"), "part"))
+    return pairs.union(crowded.withColumn("_rank", rank).where("_rank >= bound").select("member", "_first"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents connected by links of at least ``percent`` Jaccard similarity.
 
@@ -205,22 +245,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     NULL text has none and is linked with nothing.  Repeated rows are linked.
     A NULL doc_id has a NULL component_id.  Other columns are ignored.
     """
-    found = materialize(_digests(docs, words), "digests")
+    found = materialize(_digests(docs, words, percent), "digests")
     filled = found.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    # The fewest parts to share are those of the smallest similar document.
-    bound = F.expr(f"1 + n_shingles * {100 - percent} div 100 div 16").cast("int")
-    same = filled.groupBy("digest", "key").agg(F.min("doc_id").alias("member"), F.first(bound).alias("bound"))
+    same = filled.groupBy("digest", "key").agg(F.min("doc_id").alias("member"), F.first("bound").alias("bound"))
     holders = Window.partitionBy("part")
     shared = (_postings(docs, words, percent).select("*", F.min("key").over(holders).alias("_least"), F.max("key").over(holders).alias("_most"))
               .where("_least != _most").select("part", "key"))
     shared = materialize(shared, "shared-parts")
     shared = materialize(shared.join(same.select("key", "member", "bound"), "key").select("part", "member", "bound").distinct(), "shared-parts")
     able = shared.groupBy("member").agg(F.count(F.lit(1)).alias("_shared"), F.first("bound").alias("bound")).where("_shared >= bound").select("member")
-    shared = materialize(shared.join(able, "member").select("part", "member"), "shared-parts")
+    shared = materialize(shared.join(able, "member").select("part", "member", "bound"), "shared-parts")
     parts = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n_part"), F.min("member").alias("_first")).where("n_part > 1")
     shared = materialize(shared.join(parts, "part"), "part-groups")
-    # Documents that parts connect form a cluster; links never leave it.
-    clusters = components(shared.select(F.col("member").alias("a"), F.col("_first").alias("b"))).withColumnRenamed("component", "cluster")
+    # Documents that may have enough parts in common form a cluster; links never leave it.
+    clusters = components(_candidates(shared)).withColumnRenamed("component", "cluster")
     members = materialize(clusters.withColumnRenamed("node", "member"), "clusters")
     sets = materialize(_sets(docs.join(members.select(F.col("member").alias("doc_id")), "doc_id", "left_semi"), words), "n-gram-sets")
     sets = sets.dropDuplicates(["member"])
