@@ -42,6 +42,17 @@ def realigned(per36: DataFrame, family: DataFrame) -> tuple[DataFrame, DataFrame
     return moved.select(*family.columns, "own_stat_id"), joined.where("_wanted IS NULL").select(*family.columns)
 
 
+def both_scores(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The scores before and after the repair, told apart by ``when``.
+
+    Both rate the same per-36 lines and players.  In one plan these are
+    shuffled once for the two; as a union, no task joins for both at a time.
+    """
+    key = [*model.STAT_KEY, "ovr"]
+    return (before.select(*key, F.lit("before").alias("when"))
+            .unionByName(after.select(*key, F.lit("after").alias("when"))))
+
+
 def realign_families(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Match the families by player, store the repaired ones and score the lines anew.
 
@@ -53,7 +64,7 @@ def realign_families(spark: SparkSession, root: str, out: str | None = None) ->
     """
     store = Store(spark, root)
     home = open_home(spark, root, out or run_folder(spark, "realigned"))
-    before = overall_scores(raw_ratings(spark, root)).select(*model.STAT_KEY, F.col("ovr").alias("ovr_before")).transform(materialize)
+    before = overall_scores(raw_ratings(spark, root))
     result, changes = distinct_stat_lines(store.per36).select(*model.STAT_KEY, "player_id"), {}
     for name, table in (("misc", "misc_lines"), ("advanced", "advanced_lines")):
         family = store.table(table)
@@ -61,6 +72,8 @@ def realign_families(spark: SparkSession, root: str, out: str | None = None) ->
         changes |= {table: (WHOLE, moved.select(*family.columns)), f"unmatched_{table}": (WHOLE, unmatched)}
         result = result.join(moved.select(*model.STAT_KEY, F.col("own_stat_id").alias(f"{name}_stat_id")), model.STAT_KEY, "left")
     home = home.change(changes)
-    after = overall_scores(raw_ratings(spark, home.root)).select(*model.STAT_KEY, F.col("ovr").alias("ovr_after"))
-    return (result.join(before, model.STAT_KEY, "left").join(after, model.STAT_KEY, "left")
+    scores = both_scores(before, overall_scores(raw_ratings(spark, home.root))).transform(materialize)
+    for when in ("before", "after"):
+        result = result.join(scores.where(F.col("when") == when).select(*model.STAT_KEY, F.col("ovr").alias(f"ovr_{when}")), model.STAT_KEY, "left")
+    return (result
             .select(*model.STAT_KEY, "player_id", "misc_stat_id", "advanced_stat_id", "ovr_before", "ovr_after").transform(materialize))

@@ -1,5 +1,6 @@
 """Plan shapes: pruning and pushdown reach the scan; no Python in the rating chain."""
 
+from courtside.operators.scoring import overall_scores
 from courtside.plans import audit, pages, players, ratings, realign, rosters
 from courtside.plans.store import Store
 
@@ -58,3 +59,14 @@ def test_page_records_leave_python_as_one_text(spark, small):
 
 def test_lines_are_shuffled_once_to_match_players(spark, small):
     assert executed(realign._by_player(Store(spark, small).misc)).count("Exchange") == 1
+
+
+def test_scores_before_and_after_share_shuffled_lines(spark, small):
+    """The per-36 lines are the same before and after a repair of the other families."""
+    one = overall_scores(ratings.raw_ratings(spark, small))
+    both = realign.both_scores(one, overall_scores(ratings.raw_ratings(spark, small)))
+    got = both.collect()
+    assert "ReusedExchange" in executed(both)
+    want = {tuple(r) for r in one.select("stat_id", "competition", "season", "ovr").collect()}
+    for when in ("before", "after"):
+        assert {tuple(r)[:4] for r in got if r.when == when} == want
