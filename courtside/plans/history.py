stat_line_history: shuffle each line once, without a copy of its fields

Symptom: the history of statistics lines shuffled over ten times the size of the stored fetches.
Evidence: of 226 MB shuffled over 0.02 GB, 49 MB went to drop repeated numbers within a fetch and 177 MB to order each line's fetches; the latter carried the fields twice, once as they are and once to compare them.
Fix: lines are shuffled by url and number only, which serves both steps, and the copy for comparing is made after that.
Effect: at 1 GB of input CPU 3147 -> 3184 s, shuffle 1.60 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.54 GB, longest task 254 -> 243 s, peak JVM execution memory of a task 310 -> 68 MB; at 6 GB of input CPU 16654 -> 15480 s, shuffle 9.17 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 854 -> 794 s, peak JVM execution memory of a task 779 -> 138 MB; with hot keys, at 1 GB of input CPU 3131 -> 2606 s, shuffle 1.60 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.54 GB, longest task 252 -> 193 s, peak JVM execution memory of a task 310 -> 68 MB.

@@ -12,19 +12,27 @@ from courtside.sources import html as H
 from courtside.sources import sinks
 
 
-def line_versions(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+def line_versions(lines: DataFrame, fetches: DataFrame, order: str | None = None) -> DataFrame:
     """Runs of successive fetches that list a line unchanged.
 
     ``fetches`` has page_id, url and fetched_at, one row per url and time;
     ``lines`` has page_id, stat_id, player_id and fields, one row per fetch and
-    stat_id.  A version ends when the url's next fetch has the line changed
+    stat_id; with ``order`` it may have more, and the lowest in that column
+    counts.  A version ends when the url's next fetch has the line changed
     (revised) or no more (withdrawn); a line that returns starts a new version.
     """
     by_time = Window.partitionBy("url").orderBy("fetched_at")
     fetches = fetches.select("page_id", "url", "fetched_at", F.row_number().over(by_time).alias("turn"), F.lead("fetched_at").over(by_time).alias("next"))
     line = Window.partitionBy("url", "stat_id").orderBy("turn")
     content = F.struct("player_id", F.array_sort(F.map_entries("fields")))  # maps can't be compared
-    rows = lines.join(fetches, "page_id").withColumn("content", content)
+    # Lines are shuffled once, by url and stat_id; only then are their fields copied to compare them.
+    # A fixed number of partitions isn't merged by shuffled size, which those copies exceed by far.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = lines.join(fetches, "page_id").repartition(partitions, "url", "stat_id")
+    if order:
+        same = Window.partitionBy("url", "stat_id", "turn").orderBy(order)
+        rows = rows.withColumn("place", F.row_number().over(same)).where("place = 1")
+    rows = rows.withColumn("content", content)
     starts = (F.lag("turn").over(line) == F.col("turn") - 1) & (F.lag("content").over(line) == F.col("content"))
     rows = rows.withColumns({"starts": (~F.coalesce(starts, F.lit(False))).cast("int"),
                              "stays": F.coalesce(F.lead("turn").over(line) == F.col("turn") + 1, F.lit(False))})
@@ -47,6 +55,5 @@ def stat_line_history(spark: SparkSession, root: str, out: str | None = None) ->
     rows = H.table_rows(usable).where("table_no = 0").transform(materialize)
     fetches = (usable.select("page_id", "url", "fetched_at").join(rows.select("page_id").distinct(), "page_id")
                .groupBy("url", "fetched_at").agg(F.max("page_id").alias("page_id"))).transform(materialize)
-    lines = (CR.stat_rows(rows, fetches).groupBy("page_id", "stat_id")
-             .agg(F.min_by(F.struct("player_id", "fields"), "row_no").alias("line")).select("page_id", "stat_id", "line.*"))
-    return sinks.replace_table(line_versions(lines, fetches), output_folder(spark, root, out), "stat_line_history")
+    lines = CR.stat_rows(rows, fetches).select("page_id", "row_no", "stat_id", "player_id", "fields")
+    return sinks.replace_table(line_versions(lines, fetches, "row_no"), output_folder(spark, root, out), "stat_line_history")

@@ -68,6 +68,17 @@ def test_line_versions(spark):
     assert {(*r[:3], tuple(sorted(r.fields.items())), *r[4:]) for r in got.collect()} == want
 
 
+def test_line_listed_twice_by_a_fetch(spark):
+    """The first of equal numbers counts, also with NULL or no fields; made-up lines."""
+    day = [datetime.datetime(2021, 1, n) for n in (1, 2, 3)]
+    fetches = spark.createDataFrame([(n, "u", d) for n, d in enumerate(day)], "page_id long, url string, fetched_at timestamp")
+    lines = [(0, 4, 1, 8, {"GP": "2"}), (0, 2, 1, 7, {"GP": None}), (1, 1, 1, 7, {"GP": None}), (1, 3, 1, 7, {"GP": "1"}),
+             (2, 0, 1, 7, {}), (2, 5, 1, 7, {"GP": None}), (1, 0, 2, 9, None), (2, 1, 2, 9, None)]
+    got = history.line_versions(spark.createDataFrame(lines, "page_id long, row_no int, stat_id long, player_id long, fields map<string,string>"), fetches, "row_no")
+    assert sorted((r.stat_id, r.valid_from, r.player_id, r.fields, r.valid_to, r.ended) for r in got.collect()) == [
+        (1, day[0], 7, {"GP": None}, day[2], "revised"), (1, day[2], 7, {}, None, None), (2, day[1], 9, None, None, None)]
+
+
 def test_stored_history(spark, small, tmp_path):
     rows = history.stat_line_history(spark, small, str(tmp_path))
     assert {r.ended for r in rows.select("ended").distinct().collect()} >= {None, "revised"}

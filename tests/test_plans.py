@@ -1,7 +1,7 @@
 """Plan shapes: pruning and pushdown reach the scan; no Python in the rating chain."""
 
 from courtside.operators.scoring import overall_scores
-from courtside.plans import audit, pages, players, ratings, realign, rosters
+from courtside.plans import audit, history, pages, players, ratings, realign, rosters
 from courtside.plans.store import Store
 
 
@@ -70,3 +70,13 @@ def test_scores_before_and_after_share_shuffled_lines(spark, small):
     want = {tuple(r) for r in one.select("stat_id", "competition", "season", "ovr").collect()}
     for when in ("before", "after"):
         assert {tuple(r)[:4] for r in got if r.when == when} == want
+
+
+def test_history_shuffles_no_copy_of_the_fields(spark):
+    lines = spark.createDataFrame([], "page_id long, row_no int, stat_id long, player_id long, fields map<string,string>")
+    fetches = spark.range(1000).selectExpr("id AS page_id", "concat('u', id % 9) AS url", "timestamp_seconds(id) AS fetched_at")
+    plan = history.line_versions(lines, fetches, "row_no")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = [n for n in plan.split("\n\n") if "Exchange" in n.split("\n")[0]]
+    assert any("fields#" in n for n in moved) and not any("content#" in n for n in moved)
+    assert sum("hashpartitioning(url" in n and "stat_id#" in n for n in moved) == 1
